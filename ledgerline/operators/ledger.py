@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import iso_prefix_date
@@ -77,6 +77,32 @@ def counted_entries(ledger: DataFrame, as_of=None) -> DataFrame:
         "id", "item_name", "transaction_type", "units", "price", "entry_date")
 
 
+def entries_to_append(ledger: DataFrame) -> DataFrame:
+    """Valid, de-duplicated entries of a batch, each with an id that is unique and stable.
+
+    A row keeps its own id unless another distinct row carries the same id;
+    then the first of them (by content) keeps it and the others get an id
+    derived from id and content. Rows without an id get one derived from
+    their content and their occurrence number among identical rows, so a
+    replay of the same batch yields the same ids. Both windows are keyed by
+    an id or by the whole row, groups that hold a handful of rows.
+    """
+    valid = flag_transactions(ledger).where("is_valid")
+    content = F.to_json(F.struct("item_name", "transaction_type", "units", "price", "transaction_date"))
+    with_id = (valid.where(F.col("id").isNotNull()).dropDuplicates(LEDGER_COLUMNS)
+               .withColumn("_content", content)
+               .withColumn("_n", F.row_number().over(Window.partitionBy("id").orderBy("_content")))
+               .withColumn("id", F.when(F.col("_n") == 1, F.col("id"))
+                           .otherwise(F.md5(F.concat_ws(":", F.col("id"), F.col("_content"))))))
+    without_id = (valid.where(F.col("id").isNull())
+                  .withColumn("_content", content)
+                  .withColumn("_n", F.row_number().over(Window.partitionBy("_content").orderBy("_content")))
+                  .withColumn("id", F.md5(F.concat_ws(":", F.lit("entry"), F.col("_content"),
+                                                      F.col("_n").cast("string")))))
+    return with_id.unionByName(without_id).select(
+        "id", "transaction_type", "item_name", "units", "price", "entry_date")
+
+
 def signed_units() -> Column:
     """Units moved into stock: purchases add, sales subtract, null adds 0."""
     u = F.coalesce(F.col("units"), F.lit(0).cast("bigint"))

@@ -85,3 +85,39 @@ def read_appended(spark: SparkSession, name: str, store: str | None = None) -> D
     if not fs.exists(hpath):
         return None
     return spark.read.parquet(f"{table_location(spark, name, store)}/data")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def append_once(df: DataFrame, target: str, key: list[str]) -> DataFrame:
+    """Append the rows of ``df`` whose ``key`` is not yet in ``target``, in one write.
+
+    Each call writes one ``batch=<id>`` folder through Spark's commit
+    protocol, so a failed job leaves nothing visible and a replay of the
+    same rows finds their keys and writes nothing. Returns the rows this
+    call wrote, read back from storage.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, target) and any(
+            s.getPath().getName().startswith("batch=") for s in _list(spark, target)):
+        existing = spark.read.parquet(target).select(*key).distinct()
+        df = df.join(existing, key, "left_anti")
+    batch = f"{target.rstrip('/')}/batch={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(batch)
+    return spark.read.parquet(batch)
+
+
+def _list(spark: SparkSession, path: str):
+    fs, hpath = _fs(spark, path)
+    return list(fs.listStatus(hpath))
+
+
+def read_target(spark: SparkSession, target: str) -> DataFrame | None:
+    """All rows appended to ``target`` so far, or None when nothing was appended."""
+    if not path_exists(spark, target) or not any(
+            s.getPath().getName().startswith("batch=") for s in _list(spark, target)):
+        return None
+    return spark.read.parquet(target).drop("batch")
