@@ -17,7 +17,7 @@ from ledgerline.operators import ledger as L
 from ledgerline.operators import quoting as Q
 from ledgerline.operators import settlement as S
 from ledgerline.plans import order_jobs, quote_jobs
-from ledgerline.session import store_root
+from ledgerline.session import cut_lineage, store_root
 from ledgerline.sources.store import append_once, replace_table
 from ledgerline.sources.tables import read_table
 
@@ -25,18 +25,29 @@ RESULT_COLUMNS = ["request_id", "request_date", "cash_balance", "inventory_value
 
 
 class Settlement:
-    """The shared intermediate frames of one settlement run over a folder of tables."""
+    """The shared intermediate frames of one settlement run.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``lines`` defaults to the folder's ``order_lines``; extracted orders can
+    be passed instead. Frames used by several outputs (decided lines,
+    verdicts, discounts and line amounts) are materialised once in reliable
+    storage, so each is computed a single time and a lost executor does not
+    replay the whole chain.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, lines: DataFrame | None = None):
         self.spark, self.folder = spark, folder
-        lines = read_table(spark, folder, "order_lines")
+        self.lines = lines if lines is not None else read_table(spark, folder, "order_lines")
         self.inventory = read_table(spark, folder, "inventory")
         self.counted = L.counted_entries(read_table(spark, folder, "ledger"))
-        self.headers = A.order_headers(A.distinct_lines(lines))
-        self.decided = order_jobs.decided_lines(spark, folder)
+        self.headers = cut_lineage(A.order_headers(A.distinct_lines(self.lines)), spark, "order-headers")
+        self.valid = A.distinct_lines(self.lines).join(
+            self.headers.where("is_valid").select("order_id", "due_date"), "order_id")
+        self.decided = cut_lineage(A.decide_lines(A.line_stock(self.valid, self.counted), self.inventory),
+                                   spark, "decided-lines")
         self.cash = order_jobs.ledger_cash(self.counted)
-        self.verdicts = A.order_verdicts(self.decided, self.cash)
+        self.verdicts = cut_lineage(A.order_verdicts(self.decided, self.cash), spark, "verdicts")
         self._seq = None
+        self._priced = None
 
     @property
     def seq(self) -> DataFrame:
@@ -44,26 +55,40 @@ class Settlement:
             self._seq = S.order_sequence(self.headers)
         return self._seq
 
+    def pricing(self) -> tuple[DataFrame, DataFrame]:
+        """(discounts per order, line amounts) for every valid order."""
+        if self._priced is None:
+            history = quote_jobs.history(self.spark, self.folder, keep_metadata=True)
+            similar = Q.similar_quotes(quote_jobs.order_terms(self.valid), history)
+            policy = Q.choose_discount_policy(self.valid.select("order_id").distinct(), similar)
+            totals = self.valid.groupBy("order_id").agg(
+                F.sum((F.col("quantity") * F.col("unit_price")).cast("decimal(38,4)")).cast("decimal(38,4)")
+                .alias("list_total"))
+            disc = cut_lineage(Q.apply_discounts(totals, policy), self.spark, "discounts")
+            alloc = cut_lineage(Q.allocate_discounts(self.valid, disc), self.spark, "line-amounts")
+            self._priced = (disc, alloc)
+        return self._priced
+
     def quotes(self) -> tuple[DataFrame, DataFrame]:
-        disc, alloc = quote_jobs.allocations(self.spark, self.folder)
+        disc, alloc = self.pricing()
         return Q.build_quotes(disc, alloc, self.verdicts.where("is_accepted")), alloc
 
     def postings(self) -> DataFrame:
-        _, alloc = self.quotes()
+        _, alloc = self.pricing()
         return S.postings(self.decided, self.verdicts.where("is_accepted"), alloc)
 
     def balances(self, posted: DataFrame) -> DataFrame:
         deltas = S.posting_deltas(posted, self.inventory)
         return S.balance_history(self.headers, self.seq, deltas, self.counted, self.inventory)
 
-    def responses(self) -> DataFrame:
+    def responses(self, metadata: DataFrame | None = None) -> DataFrame:
         quotes, _ = self.quotes()
-        return Q.render_responses(self.verdicts, quotes)
+        return Q.render_responses(self.verdicts, quotes, metadata)
 
-    def results(self, posted: DataFrame) -> DataFrame:
+    def results(self, posted: DataFrame, metadata: DataFrame | None = None) -> DataFrame:
         bal = self.balances(posted)
         hdr = self.headers.select("order_id", "request_id")
-        return (bal.join(hdr, "order_id").join(self.responses(), "order_id", "left")
+        return (bal.join(hdr, "order_id").join(self.responses(metadata), "order_id", "left")
                 .select("order_id", "seq", "request_id", "request_date", "cash_balance", "inventory_value",
                         "response"))
 
@@ -108,7 +133,7 @@ def post_orders(spark: SparkSession, folder: str, target: str | None = None, sto
 def write_results(spark: SparkSession, folder: str, path: str | None = None, store: str | None = None) -> DataFrame:
     """Per-order results with balances, written as a CSV folder with a header, in sequence order."""
     run = Settlement(spark, folder)
-    results = run.results(run.postings())
+    results = cut_lineage(run.results(run.postings()), spark, "results")
     _write_csv(results, path or f"{store_root(spark, store)}/results/{uuid.uuid4().hex}")
     return results.drop("seq")
 
@@ -136,9 +161,9 @@ def settle_orders(spark: SparkSession, folder: str, target: str | None = None, p
     run = Settlement(spark, folder)
     replace_table(run.headers.where(~F.col("is_valid")).select("order_id", "request_id", "reason"),
                   "refused_orders", store)
-    posted = run.postings()
+    posted = cut_lineage(run.postings(), spark, "postings")
     target = target or f"{store_root(spark, store)}/ledger_postings/{uuid.uuid4().hex}"
     append_once(posted, target, ["id"])
-    results = run.results(posted)
+    results = cut_lineage(run.results(posted), spark, "results")
     _write_csv(results, path or f"{store_root(spark, store)}/results/{uuid.uuid4().hex}")
     return results.drop("seq")
