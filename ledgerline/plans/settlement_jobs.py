@@ -28,17 +28,19 @@ class Settlement:
     """The shared intermediate frames of one settlement run.
 
     ``lines`` defaults to the folder's ``order_lines``; extracted orders can
-    be passed instead. Frames used by several outputs (decided lines,
+    be passed instead, and ``ledger`` replaces the folder's ledger (for
+    example with postings of earlier runs added). Frames used by several outputs (decided lines,
     verdicts, discounts and line amounts) are materialised once in reliable
     storage, so each is computed a single time and a lost executor does not
     replay the whole chain.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lines: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, folder: str, lines: DataFrame | None = None,
+                 ledger: DataFrame | None = None):
         self.spark, self.folder = spark, folder
         self.lines = lines if lines is not None else read_table(spark, folder, "order_lines")
         self.inventory = read_table(spark, folder, "inventory")
-        self.counted = L.counted_entries(read_table(spark, folder, "ledger"))
+        self.counted = L.counted_entries(ledger if ledger is not None else read_table(spark, folder, "ledger"))
         self.headers = cut_lineage(A.order_headers(A.distinct_lines(self.lines)), spark, "order-headers")
         self.valid = A.distinct_lines(self.lines).join(
             self.headers.where("is_valid").select("order_id", "due_date"), "order_id")

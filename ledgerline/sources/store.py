@@ -92,6 +92,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def append_once(df: DataFrame, target: str, key: list[str]) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` is not yet in ``target``, in one write.
 
