@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.ledger import COUNTED_LEDGER_SQL, _as_of_lit, signed_cash, signed_units
+from ledgerline.functions.dates import iso_prefix_date
+from ledgerline.operators.ledger import (COUNTED_LEDGER_SQL, ENTRY_TYPES, LEDGER_COLUMNS, _as_of_lit, signed_cash,
+                                        signed_units)
 
 
 def net_stock(counted: DataFrame) -> DataFrame:
@@ -172,3 +174,40 @@ SELECT item_name, stock, min_stock_level, (min_stock_level - stock)::BIGINT AS s
     WHERE entry_date <= DATE '2026-06-30' GROUP BY item_name) s USING (item_name))
 WHERE stock < min_stock_level
 """
+
+
+def top_sellers_bounded(ledger: DataFrame, as_of, k: int = 5, max_rounds: int = 20) -> DataFrame:
+    """The top ``k`` sellers of ``top_sellers`` without de-duplicating the whole ledger.
+
+    De-duplication shuffles every ledger row, while the ranking only needs
+    the few items that can reach the top. Each item first gets an upper
+    bound on its revenue from one map-side aggregation of the raw rows
+    (copies included, negative prices counted as 0). Exact totals are then
+    computed only for the ``m`` items with the highest bounds; when the next
+    bound falls below the k-th exact revenue, no other item can enter and the
+    answer is final. Otherwise ``m`` grows fourfold. The candidate list is a
+    ``limit(m)``, so its broadcast has a proven size.
+    """
+    sales = (ledger.where(F.col("transaction_type") == "sales")
+             .withColumn("entry_date", iso_prefix_date(F.col("transaction_date")))
+             .where(F.col("entry_date").isNotNull() & (F.col("entry_date") <= _as_of_lit(as_of))))
+    bounds = sales.groupBy("item_name").agg(
+        F.sum(F.greatest(F.coalesce(F.col("price"), F.lit(0)), F.lit(0))).alias("upper"))
+    order = [F.col("upper").desc(), F.col("item_name").asc_nulls_first()]
+    groups = bounds.count()
+    m = k
+    for _ in range(max_rounds):
+        cand = bounds.orderBy(*order).limit(m).select("item_name")
+        rows = sales.join(F.broadcast(cand), sales["item_name"].eqNullSafe(cand["item_name"]), "left_semi")
+        with_id = rows.where(F.col("id").isNotNull()).dropDuplicates(LEDGER_COLUMNS)
+        counted = with_id.unionByName(rows.where(F.col("id").isNull()))
+        top = top_sellers(counted.where(F.col("transaction_type").isin(ENTRY_TYPES)), k)
+        if m >= groups:
+            return top
+        ranked = top.collect()
+        nxt = bounds.orderBy(*order).offset(m).limit(1).collect()
+        if len(ranked) == k and nxt and ranked[-1]["total_revenue"] is not None and \
+                nxt[0]["upper"] < ranked[-1]["total_revenue"]:
+            return top
+        m *= 4
+    raise RuntimeError("top sellers did not settle")

@@ -89,3 +89,8 @@ def reorder_candidates(spark: SparkSession, folder: str, as_of=L.DEFAULT_AS_OF)
     inventory = read_table(spark, folder, "inventory")
     levels = S.stock_level(L.counted_entries(read_table(spark, folder, "ledger"), as_of), inventory, as_of)
     return S.reorder_candidates(levels, inventory)
+
+
+def approx_top_sellers(spark: SparkSession, folder: str, as_of=L.DEFAULT_AS_OF, k: int = 5) -> DataFrame:
+    """Top sellers for a very large ledger, de-duplicating only the rows of items that can rank."""
+    return S.top_sellers_bounded(read_table(spark, folder, "ledger"), as_of, k)

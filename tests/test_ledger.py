@@ -78,3 +78,20 @@ def test_counting_rules_on_made_up_rows(spark):
     flagged = {r["id"]: r["reason"] for r in L.flag_transactions(df).collect() if r["id"]}
     assert flagged["b"] == "invalid transaction_type" and flagged["c"] == "invalid transaction_date"
     assert flagged["d"] is None
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_bounded_top_sellers_equal_exact(spark, folder_name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
+    assert_matches(J.approx_top_sellers(spark, folder), folder, S.TOP_SELLERS_SQL)
+
+
+def test_bounded_top_sellers_with_few_groups(spark):
+    # Made-up ledger with three sellers and a copy that must count once.
+    rows = [("a", "X", "sales", 1, "5.00", "2025-01-01"), ("a", "X", "sales", 1, "5.00", "2025-01-01"),
+            ("b", "Y", "sales", 2, "7.00", "2025-01-02"), (None, None, "sales", None, "9.00", "2025-01-01")]
+    df = spark.createDataFrame(rows, "id string, item_name string, transaction_type string, units bigint, "
+                                     "price string, transaction_date string").withColumn(
+        "price", F.col("price").cast("decimal(18,2)"))
+    got = [(r.item_name, r.total_revenue) for r in S.top_sellers_bounded(df, "2025-12-31").orderBy("rank").collect()]
+    assert got == [(None, 9), ("Y", 7), ("X", 5)]
