@@ -126,3 +126,15 @@ SELECT md5('opening:stock:' || item_name), item_name, 'stock_orders', current_st
   round(current_stock * unit_price, 2)::DECIMAL(18,2), DATE '2025-01-01'
 FROM inventory
 """
+
+INIT_STORE_SQL = r"""
+WITH named AS (SELECT regexp_replace(item_name, '^\s+|\s+$', '', 'g') AS item_name, category, unit_price
+               FROM products),
+cat AS (SELECT * FROM (SELECT n.*, count(*) OVER (PARTITION BY item_name) AS n FROM named n)
+        WHERE n = 1 AND category IS NOT NULL AND unit_price > 0)
+SELECT 'catalog' AS table_name, (SELECT count(*) FROM cat)::BIGINT AS row_count
+UNION ALL SELECT 'inventory', (SELECT count(*) FROM inventory)::BIGINT
+UNION ALL SELECT 'transactions', (SELECT count(*) + 1 FROM inventory)::BIGINT
+UNION ALL SELECT 'quote_requests', (SELECT count(DISTINCT request_id) FROM request_history)::BIGINT
+UNION ALL SELECT 'quotes', (SELECT count(*) FROM (SELECT DISTINCT * FROM past_quotes))::BIGINT
+"""

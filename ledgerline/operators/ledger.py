@@ -166,3 +166,12 @@ LEDGER_AS_OF_SQL = "WITH " + COUNTED_LEDGER_SQL + r"""
 SELECT id, item_name, transaction_type, units, price, entry_date FROM counted
 WHERE entry_date <= DATE '2026-06-30'
 """
+
+LIVE_STOCK_LEVELS_SQL = "WITH " + COUNTED_LEDGER_SQL + r"""
+SELECT item_name, sum(d_units)::BIGINT AS stock, count(*)::BIGINT AS entry_count
+FROM signed WHERE item_name IS NOT NULL GROUP BY item_name
+"""
+
+LIVE_CASH_BALANCE_SQL = "WITH " + COUNTED_LEDGER_SQL + r"""
+SELECT coalesce(sum(d_cash), 0)::DECIMAL(38,2) AS cash_balance, count(*)::BIGINT AS entry_count FROM signed
+"""

@@ -113,3 +113,45 @@ FROM (SELECT c.as_of_date,
         (sum(coalesce(p.d_value, 0)) OVER (ORDER BY c.as_of_date))::DECIMAL(38,4) AS inventory_value
       FROM cal c LEFT JOIN per_day p ON p.entry_date = c.as_of_date)
 """
+
+FINANCIAL_REPORT_SQL = "WITH " + COUNTED_LEDGER_SQL + r""",
+cut AS (SELECT * FROM signed WHERE entry_date <= DATE '2026-06-30'),
+val AS (
+  SELECT i.item_name, coalesce(s.stock, 0)::BIGINT AS stock, i.unit_price,
+    (coalesce(s.stock, 0) * i.unit_price)::DECIMAL(38,4) AS value
+  FROM inventory i LEFT JOIN (SELECT item_name, sum(d_units) AS stock FROM cut GROUP BY item_name) s
+  USING (item_name)),
+top AS (
+  SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, item_name ASC NULLS FIRST) AS rank, *
+    FROM (SELECT item_name, sum(units)::BIGINT AS total_units, sum(price)::DECIMAL(38,2) AS total_revenue
+          FROM cut WHERE transaction_type = 'sales' GROUP BY item_name))
+  WHERE rank <= 5),
+cash AS (SELECT coalesce(sum(d_cash), 0)::DECIMAL(38,2) AS cash_balance FROM cut),
+inv AS (SELECT coalesce(sum(value), 0)::DECIMAL(38,4) AS inventory_value FROM val)
+SELECT DATE '2026-06-30' AS as_of_date, cash.cash_balance, inv.inventory_value,
+  (cash.cash_balance + inv.inventory_value)::DECIMAL(38,4) AS total_assets,
+  (SELECT list({'item_name': item_name, 'stock': stock, 'unit_price': unit_price, 'value': value}
+               ORDER BY item_name) FROM val) AS inventory_summary,
+  (SELECT list({'item_name': item_name, 'total_units': total_units, 'total_revenue': total_revenue}
+               ORDER BY rank) FROM top) AS top_selling_products
+FROM cash, inv
+"""
+
+
+def _period_report_sql() -> str:
+    from ledgerline.operators.intake import _REQUEST_DATE_SQL
+    return "WITH " + COUNTED_LEDGER_SQL + r""",
+d AS (SELECT min(rd) AS lo, max(rd) AS hi FROM (SELECT """ + _REQUEST_DATE_SQL + r""" AS rd FROM incoming_requests)),
+pts AS (SELECT 'first' AS point, lo AS as_of_date FROM d WHERE lo IS NOT NULL
+        UNION ALL SELECT 'last', hi FROM d WHERE hi IS NOT NULL),
+led AS (SELECT s.entry_date, s.d_cash, coalesce(s.d_units * i.unit_price, 0) AS d_value
+        FROM signed s LEFT JOIN inventory i USING (item_name))
+SELECT p.point, p.as_of_date,
+  (SELECT coalesce(sum(d_cash), 0) FROM led WHERE entry_date <= p.as_of_date)::DECIMAL(38,2) AS cash_balance,
+  (SELECT coalesce(sum(d_value), 0) FROM led WHERE entry_date <= p.as_of_date)::DECIMAL(38,4) AS inventory_value
+FROM pts p
+"""
+
+
+PERIOD_REPORT_SQL = _period_report_sql()
