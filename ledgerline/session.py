@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STORE_CONF = "spark.ledgerline.store"
 
@@ -60,7 +61,9 @@ def cut_lineage(df: DataFrame, spark: SparkSession, label: str, store: str | Non
     costs a re-read rather than a recomputation of every earlier round.
     """
     if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
+        saved = df.checkpoint(eager=True)
+        # Fresh column identities, so the saved frame can be joined back to frames it came from.
+        return saved.select([F.col(f"`{c}`").alias(c) for c in saved.columns])
     path = f"{store_root(spark, store)}/_scratch/{label}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
