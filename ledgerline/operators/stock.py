@@ -211,3 +211,29 @@ def top_sellers_bounded(ledger: DataFrame, as_of, k: int = 5, max_rounds: int =
             return top
         m *= 4
     raise RuntimeError("top sellers did not settle")
+
+
+def monthly_cash_flow(counted: DataFrame) -> DataFrame:
+    """Per calendar month of entry date: sales income, purchase spend and net cash flow.
+
+    The opening cash counts as income of its month, as it does in the balance.
+    """
+    month = F.trunc("entry_date", "month").alias("month")
+    price = F.coalesce(F.col("price"), F.lit(0).cast("decimal(18,2)"))
+    return counted.groupBy(month).agg(
+        F.sum(F.when(F.col("transaction_type") == "sales", price).otherwise(0)).cast("decimal(38,2)").alias("income"),
+        F.sum(F.when(F.col("transaction_type") == "stock_orders", price).otherwise(0)).cast("decimal(38,2)")
+        .alias("spend"),
+        F.count(F.lit(1)).alias("entry_count")).withColumn(
+        "net", (F.col("income") - F.col("spend")).cast("decimal(38,2)"))
+
+
+MONTHLY_CASH_FLOW_SQL = "WITH " + COUNTED_LEDGER_SQL + r"""
+SELECT date_trunc('month', entry_date)::DATE AS month,
+  sum(CASE WHEN transaction_type = 'sales' THEN coalesce(price, 0) ELSE 0 END)::DECIMAL(38,2) AS income,
+  sum(CASE WHEN transaction_type = 'stock_orders' THEN coalesce(price, 0) ELSE 0 END)::DECIMAL(38,2) AS spend,
+  count(*)::BIGINT AS entry_count,
+  (sum(CASE WHEN transaction_type = 'sales' THEN coalesce(price, 0) ELSE 0 END)
+   - sum(CASE WHEN transaction_type = 'stock_orders' THEN coalesce(price, 0) ELSE 0 END))::DECIMAL(38,2) AS net
+FROM counted GROUP BY 1
+"""

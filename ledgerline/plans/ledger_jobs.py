@@ -94,3 +94,8 @@ def reorder_candidates(spark: SparkSession, folder: str, as_of=L.DEFAULT_AS_OF)
 def approx_top_sellers(spark: SparkSession, folder: str, as_of=L.DEFAULT_AS_OF, k: int = 5) -> DataFrame:
     """Top sellers for a very large ledger, de-duplicating only the rows of items that can rank."""
     return S.top_sellers_bounded(read_table(spark, folder, "ledger"), as_of, k)
+
+
+def monthly_cash_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Income, spend and net cash per month over the counted ledger."""
+    return S.monthly_cash_flow(L.counted_entries(read_table(spark, folder, "ledger")))
