@@ -13,14 +13,21 @@ No step pairs every order with every quote.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import floor_div, plain
 
+# The pandas functions of this module run in executor Python workers; send them
+# by value so the workers need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 
 def quote_order() -> list[Column]:
