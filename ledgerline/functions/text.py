@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# The white space characters removed at both ends of a text: space, tab, line feed,
+# carriage return, vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\u000b\u000c"
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def md5_int(text: Column) -> Column:

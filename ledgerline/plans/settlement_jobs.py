@@ -46,11 +46,23 @@ class Settlement:
             self.headers.where("is_valid").select("order_id", "due_date"), "order_id")
         self.decided = cut_lineage(A.decide_lines(A.line_stock(self.valid, self.counted), self.inventory),
                                    spark, "decided-lines")
-        self.cash = order_jobs.ledger_cash(self.counted)
-        self.verdicts = cut_lineage(A.order_verdicts(self.decided, self.cash), spark, "verdicts")
+        self._cash = None
+        self._verdicts = None
         self._seq = None
         self._priced = None
 
+    @property
+    def cash(self):
+        if self._cash is None:
+            self._cash = order_jobs.ledger_cash(self.counted)
+        return self._cash
+
+    @property
+    def verdicts(self) -> DataFrame:
+        if self._verdicts is None:
+            self._verdicts = cut_lineage(A.order_verdicts(self.decided, self.cash), self.spark, "verdicts")
+        return self._verdicts
+
     @property
     def seq(self) -> DataFrame:
         if self._seq is None:
