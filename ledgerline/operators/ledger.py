@@ -59,6 +59,16 @@ def deduplicate(ledger: DataFrame) -> DataFrame:
     return with_id.unionByName(without_id)
 
 
+def text_bound(as_of) -> str:
+    """ISO text of the day after ``as_of``: every entry dated on or before ``as_of`` has a
+    date text below it (ISO dates sort as text, and leading white space sorts lower still),
+    so ``transaction_date < text_bound`` is a safe filter for Parquet to push to the scan
+    and skip row groups by their min/max statistics."""
+    if isinstance(as_of, str):
+        as_of = dt.date.fromisoformat(as_of)
+    return (as_of + dt.timedelta(days=1)).isoformat()
+
+
 def counted_entries(ledger: DataFrame, as_of=None) -> DataFrame:
     """The entries that count: valid type and date, retried copies once.
 
@@ -67,8 +77,10 @@ def counted_entries(ledger: DataFrame, as_of=None) -> DataFrame:
     so a cut-off shrinks the shuffle too.
     """
     entry_date = iso_prefix_date(F.col("transaction_date"))
-    valid = ledger.where(F.col("transaction_type").isin(ENTRY_TYPES)).withColumn("entry_date", entry_date)
-    valid = valid.where(F.col("entry_date").isNotNull())
+    rows = ledger.where(F.col("transaction_type").isin(ENTRY_TYPES))
+    if as_of is not None:
+        rows = rows.where(F.col("transaction_date") < F.lit(text_bound(as_of)))
+    valid = rows.withColumn("entry_date", entry_date).where(F.col("entry_date").isNotNull())
     if as_of is not None:
         valid = valid.where(F.col("entry_date") <= _as_of_lit(as_of))
     with_id = valid.where(F.col("id").isNotNull()).dropDuplicates(LEDGER_COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import iso_prefix_date
 from ledgerline.operators.ledger import (COUNTED_LEDGER_SQL, ENTRY_TYPES, LEDGER_COLUMNS, _as_of_lit, signed_cash,
-                                        signed_units)
+                                        signed_units, text_bound)
 
 
 def net_stock(counted: DataFrame) -> DataFrame:
@@ -188,7 +188,8 @@ def top_sellers_bounded(ledger: DataFrame, as_of, k: int = 5, max_rounds: int =
     answer is final. Otherwise ``m`` grows fourfold. The candidate list is a
     ``limit(m)``, so its broadcast has a proven size.
     """
-    sales = (ledger.where(F.col("transaction_type") == "sales")
+    sales = (ledger.where((F.col("transaction_type") == "sales")
+                          & (F.col("transaction_date") < F.lit(text_bound(as_of))))
              .withColumn("entry_date", iso_prefix_date(F.col("transaction_date")))
              .where(F.col("entry_date").isNotNull() & (F.col("entry_date") <= _as_of_lit(as_of))))
     bounds = sales.groupBy("item_name").agg(
