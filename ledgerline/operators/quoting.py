@@ -47,13 +47,22 @@ ROUND_MAX_SHARE = "0.1"
 TERMS_PER_PASS = 200_000
 
 
-def search_quotes(history: DataFrame, terms: list[str], limit: int = 5) -> DataFrame:
-    """The ``limit`` latest quotes whose request or explanation contains every term, ignoring case."""
+def search_quotes(history: DataFrame, terms: list[str], limit: int = 5, wildcards: bool = False) -> DataFrame:
+    """The ``limit`` latest quotes whose request or explanation contains every term, ignoring case.
+
+    Terms are literal substrings; with ``wildcards`` a term is a LIKE pattern
+    inside '%...%', so '%' and '_' match any run or any single character.
+    """
     req, expl = F.lower(F.col("original_request")), F.lower(F.col("quote_explanation"))
     cond = F.lit(True)
     for t in terms:
         lt = F.lower(F.lit(t))
-        cond = cond & (F.coalesce(F.contains(req, lt), F.lit(False)) | F.coalesce(F.contains(expl, lt), F.lit(False)))
+        if wildcards:
+            pattern = f"%{t.lower()}%"
+            hit = F.coalesce(req.like(pattern), F.lit(False)) | F.coalesce(expl.like(pattern), F.lit(False))
+        else:
+            hit = F.coalesce(F.contains(req, lt), F.lit(False)) | F.coalesce(F.contains(expl, lt), F.lit(False))
+        cond = cond & hit
     top = history.where(cond).orderBy(*quote_order()).limit(limit)
     return top.select(F.row_number().over(Window.orderBy(*quote_order())).cast("int").alias("rank"),
                       "request_id", "original_request", "total_amount", "quote_explanation", "job_type",
@@ -179,8 +188,10 @@ def discounted_total(list_total: Column, policy: Column, percent: Column) -> Col
     for step in reversed(ROUND_STEPS):
         t = F.floor(L / F.lit(step)) * F.lit(step)
         rounded = F.when(L - t <= share, t).otherwise(rounded if rounded is not None else F.lit(None))
-    t = (F.when(policy == "PERCENTAGE", pct).when(policy == "ROUND_DOWN", rounded)
-         .when(policy == "NO_DISCOUNT", L)).cast("decimal(38,4)")
+    # Each branch is cast on its own: a CASE over decimals of different scales can lose the scale of L.
+    t = (F.when(policy == "PERCENTAGE", pct.cast("decimal(38,4)"))
+         .when(policy == "ROUND_DOWN", rounded.cast("decimal(38,4)"))
+         .when(policy == "NO_DISCOUNT", L))
     return F.when(t.isNull() | (t <= 0) | (t > L), L).otherwise(t).cast("decimal(38,4)")
 
 

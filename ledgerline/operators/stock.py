@@ -54,13 +54,17 @@ def inventory_valuation(counted: DataFrame, inventory: DataFrame) -> DataFrame:
             .withColumn("value", (F.col("stock") * F.col("unit_price")).cast("decimal(38,4)")))
 
 
-def top_sellers(counted: DataFrame, k: int = 5) -> DataFrame:
+def top_sellers(counted: DataFrame, k: int = 5, include_opening_cash: bool = True) -> DataFrame:
     """The ``k`` item names with the highest sales revenue, ties by name.
 
     The opening cash is booked as a sale without an item, so the null name is
-    a group of its own and competes, as it does in the desk's own report.
+    a group of its own and competes, as it does in the desk's own report;
+    ``include_opening_cash=False`` leaves sales without an item out.
     """
-    per_item = (counted.where(F.col("transaction_type") == "sales").groupBy("item_name")
+    sales = counted.where(F.col("transaction_type") == "sales")
+    if not include_opening_cash:
+        sales = sales.where(F.col("item_name").isNotNull())
+    per_item = (sales.groupBy("item_name")
                 .agg(F.sum("units").cast("bigint").alias("total_units"),
                      F.sum("price").cast("decimal(38,2)").alias("total_revenue")))
     order = [F.col("total_revenue").desc_nulls_last(), F.col("item_name").asc_nulls_first()]

@@ -53,8 +53,9 @@ def inventory_valuation(spark: SparkSession, folder: str, as_of=L.DEFAULT_AS_OF)
     return S.inventory_valuation(counted, read_table(spark, folder, "inventory"))
 
 
-def top_sellers(spark: SparkSession, folder: str, as_of=L.DEFAULT_AS_OF, k: int = 5) -> DataFrame:
-    return S.top_sellers(L.counted_entries(read_table(spark, folder, "ledger"), as_of), k)
+def top_sellers(spark: SparkSession, folder: str, as_of=L.DEFAULT_AS_OF, k: int = 5,
+                include_opening_cash: bool = True) -> DataFrame:
+    return S.top_sellers(L.counted_entries(read_table(spark, folder, "ledger"), as_of), k, include_opening_cash)
 
 
 def financial_report(spark: SparkSession, folder: str, as_of=L.DEFAULT_AS_OF) -> DataFrame:

@@ -34,9 +34,10 @@ def decided_lines(spark: SparkSession, folder: str) -> DataFrame:
     return A.decide_lines(A.line_stock(lines, counted), read_table(spark, folder, "inventory"))
 
 
-def verdicts(spark: SparkSession, folder: str, decided: DataFrame | None = None) -> DataFrame:
+def verdicts(spark: SparkSession, folder: str, decided: DataFrame | None = None, cash_as_of=None) -> DataFrame:
+    """Verdict per valid order; the cash check uses the whole ledger, or entries up to ``cash_as_of``."""
     decided = decided if decided is not None else decided_lines(spark, folder)
-    cash = ledger_cash(L.counted_entries(read_table(spark, folder, "ledger")))
+    cash = ledger_cash(L.counted_entries(read_table(spark, folder, "ledger"), cash_as_of))
     return A.order_verdicts(decided, cash)
 
 
@@ -70,16 +71,16 @@ def restock_decisions(spark: SparkSession, folder: str) -> DataFrame:
                                counted)
 
 
-def restock_cash_check(spark: SparkSession, folder: str) -> DataFrame:
-    return A.restock_cash_check(verdicts(spark, folder))
+def restock_cash_check(spark: SparkSession, folder: str, cash_as_of=None) -> DataFrame:
+    return A.restock_cash_check(verdicts(spark, folder, cash_as_of=cash_as_of))
 
 
 def restock_delivery_check(spark: SparkSession, folder: str) -> DataFrame:
     return A.restock_delivery_check(verdicts(spark, folder))
 
 
-def admit_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return A.admit_orders(verdicts(spark, folder))
+def admit_orders(spark: SparkSession, folder: str, cash_as_of=None) -> DataFrame:
+    return A.admit_orders(verdicts(spark, folder, cash_as_of=cash_as_of))
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,8 +55,9 @@ def quote_history(spark: SparkSession, folder: str) -> DataFrame:
     return history(spark, folder)
 
 
-def search_quotes(spark: SparkSession, folder: str, terms: list[str] | None = None, limit: int = 5) -> DataFrame:
-    return Q.search_quotes(history(spark, folder), DEFAULT_TERMS if terms is None else terms, limit)
+def search_quotes(spark: SparkSession, folder: str, terms: list[str] | None = None, limit: int = 5,
+                  wildcards: bool = False) -> DataFrame:
+    return Q.search_quotes(history(spark, folder), DEFAULT_TERMS if terms is None else terms, limit, wildcards)
 
 
 def order_terms(lines: DataFrame) -> DataFrame:
@@ -82,14 +83,22 @@ def choose_discount_policy(spark: SparkSession, folder: str) -> DataFrame:
     return policies(spark, folder, A.valid_lines(read_table(spark, folder, "order_lines")))
 
 
-def discounts(spark: SparkSession, folder: str, valid: DataFrame | None = None) -> DataFrame:
+def discounts(spark: SparkSession, folder: str, valid: DataFrame | None = None,
+              policy: tuple[str, int | None] | None = None) -> DataFrame:
+    """Discounted totals; ``policy`` (for example ``("NO_DISCOUNT", None)``) overrides the learned choice."""
     lines = read_table(spark, folder, "order_lines")
     valid = valid if valid is not None else A.valid_lines(lines)
-    return Q.apply_discounts(A.order_totals(lines), policies(spark, folder, valid))
+    if policy is None:
+        chosen = policies(spark, folder, valid)
+    else:
+        chosen = valid.select("order_id").distinct().select(
+            "order_id", F.lit(policy[0]).alias("policy"), F.lit(policy[1]).cast("int").alias("percent"),
+            F.lit(None).cast("bigint").alias("source_request_id"))
+    return Q.apply_discounts(A.order_totals(lines), chosen)
 
 
-def apply_discounts(spark: SparkSession, folder: str) -> DataFrame:
-    return discounts(spark, folder)
+def apply_discounts(spark: SparkSession, folder: str, policy: tuple[str, int | None] | None = None) -> DataFrame:
+    return discounts(spark, folder, policy=policy)
 
 
 def allocations(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -95,3 +95,8 @@ def test_bounded_top_sellers_with_few_groups(spark):
         "price", F.col("price").cast("decimal(18,2)"))
     got = [(r.item_name, r.total_revenue) for r in S.top_sellers_bounded(df, "2025-12-31").orderBy("rank").collect()]
     assert got == [(None, 9), ("Y", 7), ("X", 5)]
+
+
+def test_top_sellers_without_opening_cash(spark, sf001):
+    names = [r.item_name for r in J.top_sellers(spark, sf001, include_opening_cash=False).collect()]
+    assert len(names) == 5 and None not in names

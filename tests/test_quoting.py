@@ -77,3 +77,15 @@ def test_rendered_quotes_contain_their_figures(spark, sf001):
         two = q.discount_amount.quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
         total = q.discounted_total.quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
         assert f"{two}" in text and f"{total}" in text
+
+
+def test_search_options(spark, sf001):
+    plain = J.search_quotes(spark, sf001, ["copy_paper"]).count()
+    wild = J.search_quotes(spark, sf001, ["copy_paper"], wildcards=True).count()
+    assert plain == 0 and wild > 0
+    assert J.search_quotes(spark, sf001, [], limit=7).count() == 7
+
+
+def test_caller_policy_overrides_history(spark, sf001):
+    rows = J.apply_discounts(spark, sf001, policy=("NO_DISCOUNT", None)).collect()
+    assert rows and all(r.discounted_total == r.list_total and r.policy == "NO_DISCOUNT" for r in rows)
