@@ -8,43 +8,52 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.ledger import COUNTED_LEDGER_SQL, _as_of_lit, signed_cash, signed_units
-from ledgerline.operators.stock import cash_balance, inventory_valuation, top_sellers
 
 _SUMMARY = "struct<item_name:string,stock:bigint,unit_price:decimal(18,4),value:decimal(38,4)>"
 _TOP = "struct<item_name:string,total_units:bigint,total_revenue:decimal(38,2)>"
 
 
-def financial_report(counted: DataFrame, inventory: DataFrame, as_of) -> DataFrame:
+def item_totals(counted: DataFrame) -> DataFrame:
+    """One row per exact item name (null included): net units, net cash, units sold and sales revenue.
+
+    A single partial-plus-final aggregation over the ledger; every part of the
+    financial report is derived from this small table.
+    """
+    sale = F.col("transaction_type") == "sales"
+    return counted.groupBy("item_name").agg(
+        F.sum(signed_units()).alias("stock"),
+        F.sum(signed_cash()).alias("cash"),
+        F.sum(F.when(sale, F.col("units"))).cast("bigint").alias("total_units"),
+        F.sum(F.when(sale, F.col("price"))).cast("decimal(38,2)").alias("total_revenue"),
+        F.max(sale.cast("int")).alias("has_sales"))
+
+
+def financial_report(counted: DataFrame, inventory: DataFrame, as_of, k: int = 5) -> DataFrame:
     """One record with cash, inventory value, total assets, per-item stock and top sellers.
 
-    The three parts (cash, valuation rows, top five) are tagged, stacked and
-    folded by a single global aggregation, so no part is paired with another;
-    the valuation rows are already one per inventory item.
+    The ledger is read and de-duplicated once, into ``item_totals``, which is
+    full-outer-joined to the inventory (both are one row per name) and folded
+    by a single global aggregation: cash over every name, value over stocked
+    names, the sorted inventory summary, and the top ``k`` sellers taken from
+    a sorted list of the names that have sales. Both lists are bounded by the
+    number of product names, not by the ledger.
     """
-    val = inventory_valuation(counted, inventory)
-    cash = cash_balance(counted, as_of)
-    top = top_sellers(counted)
-    none_summary = F.lit(None).cast(_SUMMARY)
-    none_top = F.lit(None).cast(_TOP)
-    parts = (
-        val.select(F.lit("value").alias("kind"), F.col("value").alias("amount"),
-                   F.struct("item_name", "stock", "unit_price", "value").cast(_SUMMARY).alias("summary"),
-                   none_top.alias("top"), F.lit(None).cast("int").alias("rank"))
-        .unionByName(cash.select(F.lit("cash").alias("kind"), F.col("cash_balance").cast("decimal(38,4)")
-                                 .alias("amount"), none_summary.alias("summary"), none_top.alias("top"),
-                                 F.lit(None).cast("int").alias("rank")))
-        .unionByName(top.select(F.lit("top").alias("kind"), F.lit(None).cast("decimal(38,4)").alias("amount"),
-                                none_summary.alias("summary"),
-                                F.struct("item_name", "total_units", "total_revenue").cast(_TOP).alias("top"),
-                                "rank"))
-    )
-    report = parts.agg(
-        F.max(F.when(F.col("kind") == "cash", F.col("amount"))).cast("decimal(38,2)").alias("cash_balance"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "value", F.col("amount"))), F.lit(0))
-        .cast("decimal(38,4)").alias("inventory_value"),
-        F.sort_array(F.collect_list("summary")).alias("inventory_summary"),
-        F.sort_array(F.collect_list(F.when(F.col("kind") == "top", F.struct("rank", "top")))).alias("_top"),
-    )
+    per_item = item_totals(counted)
+    inv = inventory.select("item_name", "unit_price", F.lit(True).alias("_stocked"))
+    joined = per_item.join(inv, "item_name", "full").withColumn(
+        "_stock", F.coalesce(F.col("stock"), F.lit(0)).cast("bigint"))
+    value = (F.col("_stock") * F.col("unit_price")).cast("decimal(38,4)")
+    summary = F.struct(F.col("item_name"), F.col("_stock").alias("stock"), F.col("unit_price"),
+                       value.alias("value")).cast(_SUMMARY)
+    # Sort key: revenue descending with nulls last, then name ascending with null first.
+    seller = F.struct(F.col("total_revenue").isNull().alias("k1"), (-F.col("total_revenue")).alias("k2"),
+                      F.col("item_name").isNotNull().alias("k3"), F.col("item_name").alias("k4"),
+                      F.struct("item_name", "total_units", "total_revenue").cast(_TOP).alias("top"))
+    report = joined.agg(
+        F.coalesce(F.sum("cash"), F.lit(0)).cast("decimal(38,2)").alias("cash_balance"),
+        F.coalesce(F.sum(F.when(F.col("_stocked"), value)), F.lit(0)).cast("decimal(38,4)").alias("inventory_value"),
+        F.sort_array(F.collect_list(F.when(F.col("_stocked"), summary))).alias("inventory_summary"),
+        F.slice(F.sort_array(F.collect_list(F.when(F.col("has_sales") == 1, seller))), 1, k).alias("_top"))
     return report.select(
         _as_of_lit(as_of).alias("as_of_date"), "cash_balance", "inventory_value",
         (F.col("cash_balance") + F.col("inventory_value")).cast("decimal(38,4)").alias("total_assets"),
