@@ -89,3 +89,20 @@ def test_search_options(spark, sf001):
 def test_caller_policy_overrides_history(spark, sf001):
     rows = J.apply_discounts(spark, sf001, policy=("NO_DISCOUNT", None)).collect()
     assert rows and all(r.discounted_total == r.list_total and r.policy == "NO_DISCOUNT" for r in rows)
+
+
+def test_responses_follow_the_verdicts(spark, sf001):
+    from ledgerline.plans import order_jobs
+    verdicts = {r.order_id: r for r in order_jobs.admit_orders(spark, sf001).collect()}
+    quotes = {r.order_id: r for r in J.build_quotes(spark, sf001).collect()}
+    responses = J.render_responses(spark, sf001).collect()
+    assert {r.order_id for r in responses} == set(verdicts)
+    for r in responses:
+        v = verdicts[r.order_id]
+        assert r.is_success == v.is_accepted
+        if v.is_accepted:
+            total, rest = r.response.split(", ", 1)
+            assert total == str(int(quotes[r.order_id].discounted_total))
+            assert rest.endswith('{"job_type":"","order_size":"","event_type":""}')
+        else:
+            assert r.response == "Ordering Error: " + v.error

@@ -123,5 +123,10 @@ def test_settle_orders_writes_once_and_reads_back(spark, sf001):
     back = J.read_results_csv(spark, path).collect()
     by_id = {(r.request_id, r.response) for r in rows}
     assert {(r.request_id, r.response) for r in back} == by_id
-    with open(sorted(glob.glob(f"{path}/part-*.csv"))[0], newline="") as f:
-        assert next(csv.reader(f)) == J.RESULT_COLUMNS
+    in_file_order = []
+    for part in sorted(glob.glob(f"{path}/part-*.csv")):
+        with open(part, newline="") as f:
+            reader = csv.reader(f)
+            assert next(reader) == J.RESULT_COLUMNS
+            in_file_order.extend(row[1] for row in reader)
+    assert len(in_file_order) == len(rows) and in_file_order == sorted(in_file_order)
