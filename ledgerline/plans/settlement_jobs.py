@@ -16,7 +16,8 @@ from ledgerline.operators import admission as A
 from ledgerline.operators import ledger as L
 from ledgerline.operators import quoting as Q
 from ledgerline.operators import settlement as S
-from ledgerline.plans import order_jobs, quote_jobs
+from ledgerline.operators.sequencing import global_sequence
+from ledgerline.plans import order_jobs, quote_jobs, request_jobs
 from ledgerline.session import cut_lineage, store_root
 from ledgerline.sources.store import append_once, replace_table
 from ledgerline.sources.tables import read_table
@@ -108,8 +109,6 @@ class Settlement:
 
 
 def sequence_requests(spark: SparkSession, folder: str) -> DataFrame:
-    from ledgerline.plans import request_jobs
-    from ledgerline.operators.sequencing import global_sequence
     dated = request_jobs.read_dated_requests(spark, folder).select("request_id", "request_date")
     return global_sequence(dated, [F.col("request_date"), F.col("request_id")], label="request-sequence")
 
