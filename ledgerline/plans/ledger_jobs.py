@@ -70,7 +70,8 @@ def period_report(spark: SparkSession, folder: str) -> DataFrame:
     counted = L.counted_entries(read_table(spark, folder, "ledger"))
     inventory = read_table(spark, folder, "inventory")
     if lo is None:
-        return R.balances_on_dates(counted, inventory, [("first", L.DEFAULT_AS_OF)]).limit(0)
+        # No readable request date: the same columns, no rows.
+        return R.balances_on_dates(counted, inventory, [("first", L.DEFAULT_AS_OF)]).where(F.lit(False))
     return R.balances_on_dates(counted, inventory, [("first", lo), ("last", hi)])
 
 
