@@ -70,3 +70,8 @@ def test_every_request_gets_one_response(spark, sf001, store):
             assert r.cash_balance is not None and r.inventory_value is not None
     assert isinstance(dated.first().request_date, dt.date)
     assert os.path.isdir(store)
+
+
+def test_as_of_cut_off_reaches_the_scan(spark, sf001):
+    plan = ledger_jobs.cash_balance(spark, sf001, "2025-03-31")._jdf.queryExecution().executedPlan().toString()
+    assert "LessThan(transaction_date,2025-04-01)" in plan
