@@ -73,5 +73,11 @@ def test_every_request_gets_one_response(spark, sf001, store):
 
 
 def test_as_of_cut_off_reaches_the_scan(spark, sf001):
-    plan = ledger_jobs.cash_balance(spark, sf001, "2025-03-31")._jdf.queryExecution().executedPlan().toString()
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        df = ledger_jobs.cash_balance(spark, sf001, "2025-03-31")
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
     assert "LessThan(transaction_date,2025-04-01)" in plan
