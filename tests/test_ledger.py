@@ -69,7 +69,8 @@ def test_counting_rules_on_made_up_rows(spark):
         ("e", None, "sales", None, "100.00", "2025-01-01"),
     ]
     df = spark.createDataFrame(rows, "id string, item_name string, transaction_type string, units bigint, "
-                                     "price string, transaction_date string").withColumn("price", F.col("price").cast("decimal(18,2)"))
+                                     "price string, transaction_date string")
+    df = df.withColumn("price", F.col("price").cast("decimal(18,2)"))
     counted = L.counted_entries(df, dt.date(2025, 1, 3))
     assert counted.count() == 5
     stock = {r["item_name"]: r["stock"] for r in S.stock_snapshot(counted).collect()}

@@ -34,7 +34,8 @@ def test_matches_sql(spark, job, sql, folder_name):
 def test_sequence_and_running_sum_split_blocks(spark):
     # Made-up rows: one hot key over many small blocks, with ties on seq.
     df = spark.range(0, 2000).select(
-        (F.col("id") % 7 == 0).cast("string").alias("k"), F.col("id").alias("v"), F.floor(F.col("id") / 2).cast("bigint").alias("s"))
+        (F.col("id") % 7 == 0).cast("string").alias("k"), F.col("id").alias("v"),
+        F.floor(F.col("id") / 2).cast("bigint").alias("s"))
     got = running_sum(df, "s", {"r": F.col("v")}, key="k", inclusive=False, block_rows=13).collect()
     rows = df.collect()
     for g in got:
