@@ -144,16 +144,18 @@ def shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def set_reader(width: int):
-    """A function for mapInArrow: documents to their set identities and sets."""
+    """A function for mapInArrow: documents to their sets, where these have the identity that the row names."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                sets = list(shingle_sets(batch["text"].slice(first, 500).to_pylist(), width))
-                ids = np.array([identity(s) for s in sets], np.uint64).reshape(-1, 2)
+        for whole in batches:
+            for first in range(0, whole.num_rows, 500):
+                batch = whole.slice(first, 500)
+                sets = list(shingle_sets(batch["text"].to_pylist(), width))
+                ids = np.array([identity(s) for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
+                same = (ids[:, 0] == batch["set_a"].to_numpy()) & (ids[:, 1] == batch["set_b"].to_numpy())
                 yield pa.RecordBatch.from_arrays(
-                    [signed(ids[:, 0]), signed(ids[:, 1]), pa.array([s.tobytes() for s in sets], pa.binary())],
-                    ["of_a", "of_b", "shingles"])
+                    [batch["node"], batch["leaders"], pa.array([s.tobytes() for s in sets], pa.binary())],
+                    ["node", "leaders", "shingles"]).filter(pa.array(same))
 
     return read
 
@@ -244,6 +246,7 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     shared.drop("profiles")
     sizes = members.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1")
     members = shared.write(members.join(sizes, "signature"), "groups")
+    shared.drop("members")
     # The member that meets most others deviates least from them.
     central = members.groupBy("node").agg(F.sum("size").alias("meets")).withColumnRenamed("node", "central")
     leaders = (members.join(central, F.col("node") == F.col("central")).groupBy("signature")
@@ -251,19 +254,24 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     pairs = shared.write(members.join(leaders, "signature").where("node != leader")
                          .select("leader", "node").distinct(), "pairs")
 
-    met = pairs.select(F.explode(F.array("leader", "node")).alias("node")).distinct()
-    met = shared.write(nodes.where("row = node").join(met, "node").select("node", "doc_id", "set_a", "set_b"), "met")
-    ids = met.select(F.col("doc_id").alias("met_id")).distinct()
-    read = (docs.select(F.col("doc_id").cast("long"), "text")
-            .join(ids, F.col("doc_id").eqNullSafe(F.col("met_id")), "left_semi").select("text")
-            .mapInArrow(set_reader(width), "of_a long, of_b long, shingles binary"))
-    read = shared.write(read.join(met, (F.col("of_a") == F.col("set_a")) & (F.col("of_b") == F.col("set_b")))
-                        .select("node", "shingles").dropDuplicates(["node"]), "sets")
-    leader_sets = read.select(F.col("node").alias("leader"), F.col("shingles").alias("leader_shingles"))
-    star = (pairs.join(leader_sets, "leader").join(read, "node").select("leader", "node", "shingles", "leader_shingles")
+    # Each text is read with the leaders that it meets, itself if it is one, so its set moves once per leader.
+    to_itself = pairs.select("leader", F.col("leader").alias("node")).distinct()
+    met = pairs.unionByName(to_itself).groupBy("node").agg(F.collect_list("leader").alias("leaders"))
+    met = shared.write(nodes.where("row = node").join(met, "node").select(
+        F.col("doc_id").alias("met_id"), "node", "leaders", "set_a", "set_b"), "met")
+    sets = shared.write(
+        docs.select(F.col("doc_id").cast("long"), "text").join(met, F.col("doc_id").eqNullSafe(F.col("met_id")))
+        .select("text", "node", "leaders", "set_a", "set_b")
+        .mapInArrow(set_reader(width), "node long, leaders array<long>, shingles binary"), "sets")
+    leader_sets = sets.where(F.array_contains("leaders", F.col("node"))).select(
+        F.col("node").alias("of_leader"), F.col("shingles").alias("leader_shingles"))
+    star = (sets.select("node", F.explode("leaders").alias("leader"), "shingles").where("node != leader")
+            .join(leader_sets, F.col("leader") == F.col("of_leader"))
+            .select("leader", "node", "shingles", "leader_shingles")
             .mapInArrow(compare_with_leader, "leader long, node long, n long, n_leader long, apart array<long>"))
     star = shared.write(star.withColumn("linked", similar(F.col("n") + F.col("n_leader"), F.size("apart"), percent)),
                         "star")
+    shared.drop("sets")
     links = star.where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b"))
     belongs = connected_components(links.union(links_by_deviation(star, percent, shared)), shared)
     joined = shared.write(
