@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import SharedTables
 
-#: Texts per language that its letter statistics come from, at most.
+#: Texts per language, on average, that its letter statistics come from.
 SAMPLE = 2_000
 HASHED = 1 << 16
 #: Neighbouring letter triples overlap, so a text tells less than their number suggests.
@@ -87,11 +87,13 @@ def identify_languages(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     declaration says nothing. Without labelled texts lang is null. Only page_id, url and html are read.
     """
     shared = SharedTables(pages.sparkSession, "language-id")
-    langs = [r.lang for r in labelled.where("lang is not null").select("lang").distinct().orderBy("lang").collect()]
+    texts = {r.lang: r["count"] for r in labelled.where("lang is not null").groupBy("lang").count().collect()}
+    langs = sorted(texts)
     if not langs:
         return pages.select("page_id", *[F.lit(None).cast(t).alias(c) for c, t in (
             ("lang", "string"), ("probability", "double"), ("declared", "string"), ("text_lang", "string"))])
-    samples = [labelled.where(F.col("lang") == x).select("lang", "text").limit(SAMPLE) for x in langs]
+    samples = [labelled.where((F.col("lang") == x) & (F.rand(1) < SAMPLE / n)).select("lang", "text")
+               for x, n in texts.items()]
     counts = np.ones((len(langs), HASHED))
     for r in reduce(DataFrame.union, samples).mapInArrow(count_triples, "lang string, counts binary").collect():
         counts[langs.index(r.lang)] += np.frombuffer(r.counts, "<i8")
