@@ -25,9 +25,7 @@ _ENTRY = rf"\s*{_QUOTED}\s*:\s*{_VALUE}\s*"
 LITERAL_PATTERN = rf"^\s*\{{(?:{_ENTRY}(?:,{_ENTRY})*,?)?\s*\}}\s*$"
 
 
-def key_pattern(key: str) -> str:
-    """The entry for ``key`` with its raw value in group 1."""
-    return rf"""(?:'{key}'|"{key}")\s*:\s*('[^']*'|"[^"]*"|None)"""
+_ONE_ENTRY = rf"""{_QUOTED}\s*:\s*({_VALUE})"""
 
 
 def metadata_value(meta: Column, key: str) -> Column:
@@ -35,8 +33,9 @@ def metadata_value(meta: Column, key: str) -> Column:
 
     When a key repeats, the last entry wins, as in the literal's own language.
     """
-    raws = F.regexp_extract_all(meta, F.lit(key_pattern(key)), 1)
-    raw = F.when(F.size(raws) > 0, F.element_at(raws, -1))
+    # Whole entries are read from left to right, so what looks like a key inside a quoted value isn't one.
+    entries = F.filter(F.regexp_extract_all(meta, F.lit(_ONE_ENTRY), 0), lambda x: x.rlike(rf"""^['"]{key}['"]"""))
+    raw = F.when(F.size(entries) > 0, F.regexp_extract(F.element_at(entries, -1), _ONE_ENTRY, 1))
     unquoted = F.substring(raw, F.lit(2), F.length(raw) - 2)
     value = F.when(raw.isNull(), F.lit("")).when(raw == "None", F.lit(None).cast("string")).otherwise(unquoted)
     return F.when(meta.isNotNull() & meta.rlike(LITERAL_PATTERN), value).otherwise(F.lit(""))
@@ -72,7 +71,10 @@ def quote_history(quotes: DataFrame, requests: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB).
 
 def _unpack_sql(key: str) -> str:
-    raw = f"list_extract(regexp_extract_all(request_metadata, '{_sql(key_pattern(key))}', 1), -1)"
+    entries = f"regexp_extract_all(request_metadata, '{_sql(_ONE_ENTRY)}', 0)"
+    starts = _sql(rf"""^['"]{key}['"]""")
+    last = f"list_extract(list_filter({entries}, lambda x: regexp_matches(x, '{starts}')), -1)"
+    raw = f"nullif(regexp_extract({last}, '{_sql(_ONE_ENTRY)}', 1), '')"
     return (f"CASE WHEN request_metadata IS NULL OR NOT regexp_matches(request_metadata, '{_sql(LITERAL_PATTERN)}') "
             f"THEN '' WHEN {raw} IS NULL THEN '' WHEN {raw} = 'None' THEN NULL "
             f"ELSE substr({raw}, 2, length({raw}) - 2) END AS {key}")

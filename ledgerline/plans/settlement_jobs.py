@@ -7,7 +7,6 @@ is the first-come-first-served variant in which orders compete for stock.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +17,8 @@ from ledgerline.operators import quoting as Q
 from ledgerline.operators import settlement as S
 from ledgerline.operators.sequencing import global_sequence
 from ledgerline.plans import order_jobs, quote_jobs, request_jobs
-from ledgerline.session import cut_lineage, store_root
-from ledgerline.sources.store import append_once, replace_table
+from ledgerline.session import cut_lineage, place_for
+from ledgerline.sources.store import append_once, replace_table, read_target
 from ledgerline.sources.tables import read_table
 
 RESULT_COLUMNS = ["request_id", "request_date", "cash_balance", "inventory_value", "response"]
@@ -113,9 +112,9 @@ def sequence_requests(spark: SparkSession, folder: str) -> DataFrame:
     return global_sequence(dated, [F.col("request_date"), F.col("request_id")], label="request-sequence")
 
 
-def allocate_stock(spark: SparkSession, folder: str, max_rounds: int = S.DEFAULT_MAX_ROUNDS) -> DataFrame:
+def allocate_stock(spark: SparkSession, folder: str) -> DataFrame:
     run = Settlement(spark, folder)
-    return S.allocate_stock(run.decided, run.seq, max_rounds)
+    return S.allocate_stock(run.decided, run.seq)
 
 
 def running_cash_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,14 +131,14 @@ def balance_history(spark: SparkSession, folder: str) -> DataFrame:
 def post_orders(spark: SparkSession, folder: str, target: str | None = None, store: str | None = None) -> DataFrame:
     """Book accepted orders into the ledger at ``target`` once; ids by type go to ``posted_ids``.
 
-    Without a target, a new ledger folder under the store is used. The
+    Without a target, the store has one for each input folder. The
     returned rows are all postings of the accepted orders, whether this call
     or an earlier one wrote them.
     """
     posted = Settlement(spark, folder).postings()
-    target = target or f"{store_root(spark, store)}/ledger_postings/{uuid.uuid4().hex}"
-    written = append_once(posted, target, ["id"])
-    replace_table(written.select("transaction_type", "id"), "posted_ids", store)
+    target = target or place_for(spark, "ledger_postings", folder, store)
+    append_once(posted, target, ["id"])
+    replace_table(read_target(spark, target).select("transaction_type", "id"), "posted_ids", store)
     return posted
 
 
@@ -147,13 +146,14 @@ def write_results(spark: SparkSession, folder: str, path: str | None = None, sto
     """Per-order results with balances, written as a CSV folder with a header, in sequence order."""
     run = Settlement(spark, folder)
     results = cut_lineage(run.results(run.postings()), spark, "results")
-    _write_csv(results, path or f"{store_root(spark, store)}/results/{uuid.uuid4().hex}")
+    _write_csv(results, path or place_for(spark, "results", folder, store))
     return results.drop("seq")
 
 
 def _write_csv(results: DataFrame, path: str) -> None:
     (results.orderBy("seq").select(*RESULT_COLUMNS)
      .write.mode("overwrite").option("header", True).option("escape", '"').option("quoteAll", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
@@ -175,8 +175,8 @@ def settle_orders(spark: SparkSession, folder: str, target: str | None = None, p
     replace_table(run.headers.where(~F.col("is_valid")).select("order_id", "request_id", "reason"),
                   "refused_orders", store)
     posted = cut_lineage(run.postings(), spark, "postings")
-    target = target or f"{store_root(spark, store)}/ledger_postings/{uuid.uuid4().hex}"
+    target = target or place_for(spark, "ledger_postings", folder, store)
     append_once(posted, target, ["id"])
     results = cut_lineage(run.results(posted), spark, "results")
-    _write_csv(results, path or f"{store_root(spark, store)}/results/{uuid.uuid4().hex}")
+    _write_csv(results, path or place_for(spark, "results", folder, store))
     return results.drop("seq")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 STORE_CONF = "spark.ledgerline.store"
 
 
-def build_session(master: str = "local[*]", app_name: str = "ledgerline", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "ledgerline", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
@@ -22,7 +23,6 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerline", shuffl
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -30,6 +30,8 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerline", shuffl
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions:  # otherwise the cluster's own setting holds
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -47,6 +49,11 @@ def store_root(spark: SparkSession, store: str | None = None) -> str:
     return warehouse.rstrip("/") + "/ledgerline"
 
 
+def place_for(spark: SparkSession, table: str, folder: str, store: str | None = None) -> str:
+    """Where ``table`` made from the inputs in ``folder`` lies in the store; the same on every run."""
+    return f"{store_root(spark, store)}/{table}/{hashlib.md5(folder.rstrip('/').encode()).hexdigest()}"
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
     return spark.sparkContext.getCheckpointDir()

@@ -108,7 +108,8 @@ def append_once(df: DataFrame, target: str, key: list[str]) -> DataFrame:
     spark = df.sparkSession
     if path_exists(spark, target) and any(
             s.getPath().getName().startswith("batch=") for s in _list(spark, target)):
-        existing = spark.read.parquet(target).select(*key).distinct()
+        # With its schema named, a folder that a failed write left empty does no harm.
+        existing = spark.read.schema(df.schema).parquet(target).select(*key).distinct()
         df = df.join(existing, key, "left_anti")
     batch = f"{target.rstrip('/')}/batch={uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(batch)
