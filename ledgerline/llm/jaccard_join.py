@@ -160,23 +160,47 @@ def set_reader(width: int):
     return read
 
 
-def compare_with_leader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each member's set size and its deviations from its leader: shingles it adds, then shingles it lacks."""
-    for batch in batches:
-        ours = [np.frombuffer(x, np.uint64) for x in batch["shingles"].to_pylist()]
-        theirs = [np.frombuffer(x, np.uint64) for x in batch["leader_shingles"].to_pylist()]
-        apart = [np.concatenate([np.setdiff1d(a, b, True), np.setdiff1d(b, a, True)])
-                 for a, b in zip(ours, theirs, strict=True)]
-        ends = np.cumsum([0, *map(len, apart)])
-        yield pa.RecordBatch.from_arrays(
-            [batch["leader"], batch["node"], pa.array([len(x) for x in ours], pa.int64()),
-             pa.array([len(x) for x in theirs], pa.int64()),
-             pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                      signed(np.concatenate(apart or [np.empty(0, np.uint64)])))],
-            ["leader", "node", "n", "n_leader", "apart"])
-
-
-def links_by_deviation(star: DataFrame, percent: int, shared: SharedTables) -> DataFrame:
+COMPARED = "leader long, node long, n long, n_leader long, away long, apart array<long>"
+
+
+def comparer(percent: int):
+    """A function for mapInArrow: each member's deviations from its leader, counted and the first of them listed.
+
+    Shingles that the member adds come before those it lacks. The list holds one more than two similar sets of the
+    member's size may differ in, which is all that ``links_by_deviation`` looks at.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ours = [np.frombuffer(x, np.uint64) for x in batch["shingles"].to_pylist()]
+            theirs = [np.frombuffer(x, np.uint64) for x in batch["leader_shingles"].to_pylist()]
+            apart = [np.concatenate([np.setdiff1d(a, b, True), np.setdiff1d(b, a, True)])
+                     for a, b in zip(ours, theirs, strict=True)]
+            first = [x[: most_differences(len(a), percent) + 1] for x, a in zip(apart, ours)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["leader"], batch["node"], *[pa.array([len(x) for x in y], pa.int64())
+                                                   for y in (ours, theirs, apart)],
+                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, first)]), pa.int32()),
+                                          signed(np.concatenate(first or [np.empty(0, np.uint64)])))],
+                ["leader", "node", "n", "n_leader", "away", "apart"])
+
+    return compare
+
+
+def most_differences(n, percent: int):
+    """In how many shingles a set of ``n`` may differ from a similar one; the larger that is, the more."""
+    return (n * 100 + n * percent) * (100 - percent) // (percent * (100 + percent)) + 1
+
+
+def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """COMPARED and linked for ``pairs`` (leader, node, shingles), whose leaders' shingles are in ``sets``."""
+    leaders = sets.select(F.col("node").alias("of_leader"), F.col("shingles").alias("leader_shingles"))
+    found = (pairs.join(leaders, F.col("leader") == F.col("of_leader"))
+             .select("leader", "node", "shingles", "leader_shingles").mapInArrow(comparer(percent), COMPARED))
+    return found.withColumn("linked", similar(F.col("n") + F.col("n_leader"), F.col("away"), percent))
+
+
+def links_by_deviation(star: DataFrame, sets: DataFrame, percent: int, shared: SharedTables) -> DataFrame:
     """Links between members of one leader of which not both are linked to it.
 
     Let a <= b be the numbers of two members' deviations. The members are similar when a + b - 2 * (common ones) is
@@ -185,8 +209,8 @@ def links_by_deviation(star: DataFrame, percent: int, shared: SharedTables) -> D
     Additions come first: unlike gaps, which copies of one text tend to share, they are mostly a member's own.
     """
     ratio = (100 - percent) / (100 + percent)
-    star = (star.withColumn("away", F.size("apart")).withColumn("most", F.floor(
-        F.col("n") * (1 + 100 / percent) * ratio + 1e-6))
+    star = (star.withColumn("most", F.expr(
+        f"(n * 100 + n * {percent}) * {100 - percent} div {percent * (100 + percent)} + 1"))
         .withColumn("beyond", F.when(F.col("linked"), F.floor(  # the fewest deviations of an unlinked partner
             (F.col("n") * percent / 100 + F.col("n_leader")) * ratio - 1e-6)).otherwise(F.lit(0))))
     fewest = F.ceil((F.col("away") + F.greatest("away", "beyond") - F.col("most")) / 2)
@@ -200,16 +224,10 @@ def links_by_deviation(star: DataFrame, percent: int, shared: SharedTables) -> D
         leader_a = leader_b and token_a = token_b and not (linked_a and linked_b)
         and (away_a < away_b or away_a = away_b and node_a < node_b)
         and 100 * n_a >= {percent} * n_b and 100 * n_b >= {percent} * n_a""")).select(
-        F.col("leader_a").alias("leader"), "node_a", "node_b").distinct()
+        F.col("node_a").alias("leader"), F.col("node_b").alias("other")).distinct()
     pairs = shared.write(pairs, "likely-pairs")
-    side = lambda x: star.select(F.col("leader").alias(f"leader_{x}"), F.col("node").alias(f"of_{x}"),
-                                 F.col("n").alias(f"n_{x}"), F.col("apart").alias(f"apart_{x}"))
-    both = (pairs.join(side("a"), F.expr("leader = leader_a and node_a = of_a"))
-            .join(side("b"), F.expr("leader = leader_b and node_b = of_b")))
-    differ = F.size("apart_a") + F.size("apart_b") - 2 * F.size(F.array_intersect("apart_a", "apart_b"))
-    return (both.withColumn("differ", differ)
-            .where(similar(F.col("n_a") + F.col("n_b"), F.col("differ"), percent))
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+    pairs = pairs.join(sets, F.col("other") == F.col("node")).select("leader", "node", "shingles")
+    return compared(pairs, sets, percent).where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b"))
 
 
 def similar(sizes, differ, percent: int):
@@ -263,17 +281,11 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         docs.select(F.col("doc_id").cast("long"), "text").join(met, F.col("doc_id").eqNullSafe(F.col("met_id")))
         .select("text", "node", "leaders", "set_a", "set_b")
         .mapInArrow(set_reader(width), "node long, leaders array<long>, shingles binary"), "sets")
-    leader_sets = sets.where(F.array_contains("leaders", F.col("node"))).select(
-        F.col("node").alias("of_leader"), F.col("shingles").alias("leader_shingles"))
-    star = (sets.select("node", F.explode("leaders").alias("leader"), "shingles").where("node != leader")
-            .join(leader_sets, F.col("leader") == F.col("of_leader"))
-            .select("leader", "node", "shingles", "leader_shingles")
-            .mapInArrow(compare_with_leader, "leader long, node long, n long, n_leader long, apart array<long>"))
-    star = shared.write(star.withColumn("linked", similar(F.col("n") + F.col("n_leader"), F.size("apart"), percent)),
-                        "star")
-    shared.drop("sets")
+    members = sets.select("node", F.explode("leaders").alias("leader"), "shingles").where("node != leader")
+    leader_sets = sets.where(F.array_contains("leaders", F.col("node")))
+    star = shared.write(compared(members, leader_sets, percent), "star")
     links = star.where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    belongs = connected_components(links.union(links_by_deviation(star, percent, shared)), shared)
+    belongs = connected_components(links.union(links_by_deviation(star, sets, percent, shared)), shared)
     joined = shared.write(
         nodes.join(belongs.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
         .select("row", "doc_id", "n_shingles", F.coalesce("component", "node", "row").alias("component")), "joined")
