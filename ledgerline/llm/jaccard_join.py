@@ -2,8 +2,9 @@
 
 Two sets that are similar enough differ in few shingles. The universe of shingle hashes is cut into segments, more
 of them than two sets of a size band may differ in, so at least one segment of a similar pair is equal (pigeonhole).
-A segment may instead be indexed with all its one-deletion neighbours; it then absorbs two differences, and fewer,
-more telling segments do. Per size band, the cheaper allocation is taken. Documents meet where such signatures agree.
+With segments to spare, the emptiest of each set need no index. A segment may also be indexed with all its one-deletion
+neighbours; it then absorbs two differences, and fewer, more telling segments do. Per size band, the cheapest
+allocation is taken. Documents meet where such signatures agree.
 
 Large groups of near copies share most signatures, so pairs inside a group are never listed. Each group is compared
 with one leader. Two of its members can only be similar without both being similar to the leader if they deviate
@@ -25,34 +26,49 @@ from ledgerline.llm.components import connected_components
 from ledgerline.llm.hashing import chunks, hashed_words, mixed, shingle_hashes
 from ledgerline.llm.tables import SharedTables
 
-#: Odds that a shingle of one text also occurs in a given other text, in the estimate of chance matches.
-SHARED_SHINGLE = 0.02
+#: Share of a text's shingles that many other texts have too, in the estimate of chance matches.
+SHARED_SHINGLES = 0.1
 
 
 class Scheme:
-    """The segments of a size band: the first ``wide`` are indexed with their one-deletion neighbours."""
+    """The segments of a size band.
 
-    def __init__(self, number: int, low: int, high: int, percent: int, n_docs: int):
+    The first ``wide`` are indexed with their one-deletion neighbours and absorb two differences each. Of the others,
+    a similar pair that does not meet there differs in at most ``indexed`` - 1 and shares the rest. So both have a
+    common one among the first ``indexed`` in any order that depends on a segment's content alone. Taking the
+    fullest first leaves out empty segments and those of few shingles, in which unlike texts agree.
+    """
+
+    def __init__(self, number: int, low: int, high: int, percent: int):
         self.number, self.low, self.high = number, low, high
         differ = 2 * (high - 1) * (100 - percent) // (100 + percent)
-
-        def cost(wide: int) -> float:
-            segments = differ + 1 - wide if 2 * wide <= differ + 1 else wide
-            each = low / segments
-            chance = (segments - wide) * SHARED_SHINGLE**each + wide * (each + 1) * SHARED_SHINGLE ** max(each - 1, 0)
-            return segments + wide * each + n_docs * chance
-
-        self.wide = min(range((differ + 2) // 2 + 1), key=cost)
-        # ``wide`` segments absorb two differences each and the others one; together one more than may occur.
-        self.segments = max(self.wide, differ + 1 - self.wide)
-
-
-def schemes(percent: int, n_docs: int) -> Iterator[Scheme]:
+        most = (differ + 2) // 2
+        options = [(wide, -(-max(0, differ + 1 - 2 * wide) * spare // 4))
+                   for wide in sorted({most * i // 8 for i in range(9)}) for spare in range(4, 10)]
+
+        def cost(option: tuple[int, int]) -> float:
+            """Signatures to store, and shingles to compare because of chance matches."""
+            wide, plain = option
+            mean = low / (wide + plain)
+            sizes = np.arange(int(mean + 10 * mean**0.5) + 10)
+            odds = np.exp(sizes * np.log(mean) - mean - np.cumsum(np.log(np.maximum(sizes, 1))))
+            indexed = max(0, differ + 1 - 2 * wide)
+            fuller = plain * (np.cumsum(odds[::-1])[::-1] - odds)
+            taken = np.clip(indexed - fuller, 0, plain * odds)
+            near = np.minimum(1, sizes * SHARED_SHINGLES ** np.maximum(sizes - 1.0, 0) + (sizes == 0))
+            chance = (taken * SHARED_SHINGLES**sizes).sum() + wide * (odds * near).sum()
+            return indexed + wide * (mean + 1) + low * chance
+
+        self.wide, plain = min(options, key=cost)
+        self.segments, self.indexed = self.wide + plain, max(0, differ + 1 - 2 * self.wide)
+
+
+def schemes(percent: int) -> Iterator[Scheme]:
     """Bands so wide that similar sets lie in the same or in neighbouring ones."""
     low = 1
     for number in count():
         high = max(low + 1, -(-low * 100 // min(70, percent)))
-        yield Scheme(number, low, high, percent, n_docs)
+        yield Scheme(number, low, high, percent)
         low = high
 
 
@@ -65,10 +81,12 @@ def signatures(hashes: np.ndarray, scheme: Scheme) -> np.ndarray:
     sums = sums[ends[1:]] - sums[ends[:-1]]
     salts = mixed(np.arange(scheme.segments, dtype=np.uint64) + np.uint64(scheme.number << 32) + np.uint64(7))
     whole = mixed(sums ^ salts)
+    fullest = np.lexsort((whole[scheme.wide :], -np.diff(ends)[scheme.wide :]))[: scheme.indexed]
+    plain = whole[scheme.wide :][fullest]
     if not scheme.wide:
-        return whole
+        return plain
     owner = segment[: ends[scheme.wide]].astype(np.int64)
-    return np.concatenate([whole, mixed((sums[owner] - values[: len(owner)]) ^ salts[owner])])
+    return np.concatenate([plain, whole[: scheme.wide], mixed((sums[owner] - values[: len(owner)]) ^ salts[owner])])
 
 
 def shingle_sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
@@ -94,11 +112,11 @@ def identity(hashes: np.ndarray) -> tuple[np.uint64, np.uint64]:
     return mixed(hashes).sum(dtype=np.uint64), mixed(hashes ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
 
 
-def profiler(width: int, percent: int, n_docs: int):
+def profiler(width: int, percent: int):
     """A function for mapInArrow: documents to their set sizes, identities and signatures."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands, more = [], schemes(percent, n_docs)
+        bands, more = [], schemes(percent)
         for batch in batches:
             sizes, ids, found = [], [], []
             for hashes in shingle_sets(batch["text"].to_pylist(), width):
@@ -249,7 +267,7 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     shared = SharedTables(spark, "jaccard-join")
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     profiles = shared.write(texts.mapInArrow(
-        profiler(width, percent, docs.count()),
+        profiler(width, percent),
         "row long, doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>"), "profiles")
     rows = profiles.drop("signatures")
     sets = shared.write(rows.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("row").alias("node")),
