@@ -6,6 +6,7 @@ import math
 import os
 import re
 import zlib
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -196,3 +197,19 @@ def test_page_languages(spark, sf001):
     assert language_id.identify_languages(pages, documents(spark, sf001)).count() == 2
     found = jobs.page_languages(spark, sf001)
     assert found.where("lang = declared").count() >= 0.95 * found.count()
+
+
+@pytest.mark.parametrize("share", [0, 0.5, 1])
+def test_similar_sets_share_a_signature(share):
+    """Whatever share of the differences the segments with one-deletion neighbours absorb."""
+    rng = np.random.default_rng(5)
+    for scheme in islice(jaccard_join.schemes(80), 3, 14):
+        differ = 2 * (scheme.high - 1) // 9
+        scheme.wide = int(share * ((differ + 2) // 2))
+        scheme.indexed = max(0, differ + 1 - 2 * scheme.wide)
+        scheme.segments = scheme.wide + scheme.indexed + 3
+        for _ in range(50):
+            size = int(rng.integers(scheme.low, scheme.high))
+            hashes = rng.integers(0, 2**64, size + size // 9, dtype=np.uint64)
+            one, other = np.sort(hashes[:size]), np.sort(hashes[size // 9 :])
+            assert np.intersect1d(*(jaccard_join.signatures(x, scheme) for x in (one, other))).size
