@@ -8,8 +8,8 @@ allocation is taken. Documents meet where such signatures agree.
 
 Large groups of near copies share most signatures, so pairs inside a group are never listed. Each group is compared
 with one leader. Two of its members can only be similar without both being similar to the leader if they deviate
-from it in common shingles; those pairs are found by a join on the rarest deviations and verified exactly. What
-links remain unlisted join documents that the leader already connects, so components are exact.
+from it in common shingles; those pairs are found by a join on the rarest deviations and verified exactly, unless
+links to leaders connect them already. So components are exact.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ from ledgerline.llm.tables import SharedTables
 #: Share of a text's shingles that many other texts have too, in the estimate of chance matches.
 SHARED_SHINGLES = 0.1
 
+#: Bits of the filter that keeps texts which meet no other out of a shuffle; 2**26 bits are 8 MB to broadcast.
+FILTER_BITS = 2**26
+
 
 class Scheme:
     """The segments of a size band.
@@ -218,8 +221,21 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return found.withColumn("linked", similar(F.col("n") + F.col("n_leader"), F.col("away"), percent))
 
 
+def likely_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` whose doc_id is in ``ids`` (met_id), and a few others.
+
+    The ids are hashed to the bits of a map of fixed size. The more there are, the more others pass.
+    """
+    bit = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    maps = (ids.select(bit("met_id").alias("bit")).groupBy(F.shiftright("bit", 15).alias("part"))
+            .agg(F.bitmap_construct_agg(F.col("bit") % 2**15).alias("map")))
+    byte = F.conv(F.hex(F.expr("substring(map, int(bit % 32768 div 8) + 1, 1)")), 16, 10).cast("int")
+    return (docs.withColumn("bit", bit("doc_id")).join(F.broadcast(maps), F.shiftright("bit", 15) == F.col("part"))
+            .where(byte.bitwiseAND(F.expr("shiftleft(1, int(bit % 8))")) != 0).select(docs.columns))
+
+
 def links_by_deviation(star: DataFrame, sets: DataFrame, percent: int, shared: SharedTables) -> DataFrame:
-    """Links between members of one leader of which not both are linked to it.
+    """Links between members of one leader that lie in different components of ``star``, so not both link to it.
 
     Let a <= b be the numbers of two members' deviations. The members are similar when a + b - 2 * (common ones) is
     at most ``most``, the number of differences that their sizes allow. So they have ``common`` deviations at least,
@@ -227,19 +243,21 @@ def links_by_deviation(star: DataFrame, sets: DataFrame, percent: int, shared: S
     Additions come first: unlike gaps, which copies of one text tend to share, they are mostly a member's own.
     """
     ratio = (100 - percent) / (100 + percent)
-    star = (star.withColumn("most", F.expr(
+    divided = (star.groupBy(F.col("leader").alias("of_leader"))
+               .agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most"))
+    star = (star.join(divided, F.col("leader") == F.col("of_leader"), "left_semi").withColumn("most", F.expr(
         f"(n * 100 + n * {percent}) * {100 - percent} div {percent * (100 + percent)} + 1"))
         .withColumn("beyond", F.when(F.col("linked"), F.floor(  # the fewest deviations of an unlinked partner
             (F.col("n") * percent / 100 + F.col("n_leader")) * ratio - 1e-6)).otherwise(F.lit(0))))
     fewest = F.ceil((F.col("away") + F.greatest("away", "beyond") - F.col("most")) / 2)
     prefix = lambda common: F.slice("apart", F.lit(1), F.greatest(
         F.lit(0), F.col("away") - F.greatest(F.lit(1), common) + 1).cast("int"))
-    columns = ["leader", "node", "n", "away", "linked"]
+    columns = ["leader", "node", "n", "away", "component"]
     short = star.select(*[F.col(c).alias(f"{c}_a") for c in columns], F.explode(prefix(fewest)).alias("token_a"))
     long = star.select(*[F.col(c).alias(f"{c}_b") for c in columns],
                        F.explode(prefix(F.col("away") - F.col("most"))).alias("token_b"))
     pairs = short.join(long, F.expr(f"""
-        leader_a = leader_b and token_a = token_b and not (linked_a and linked_b)
+        leader_a = leader_b and token_a = token_b and component_a != component_b
         and (away_a < away_b or away_a = away_b and node_a < node_b)
         and 100 * n_a >= {percent} * n_b and 100 * n_b >= {percent} * n_a""")).select(
         F.col("node_a").alias("leader"), F.col("node_b").alias("other")).distinct()
@@ -296,17 +314,27 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     met = shared.write(nodes.where("row = node").join(met, "node").select(
         F.col("doc_id").alias("met_id"), "node", "leaders", "set_a", "set_b"), "met")
     sets = shared.write(
-        docs.select(F.col("doc_id").cast("long"), "text").join(met, F.col("doc_id").eqNullSafe(F.col("met_id")))
+        likely_in(docs.select(F.col("doc_id").cast("long"), "text"), met)
+        .join(met, F.col("doc_id").eqNullSafe(F.col("met_id")))
         .select("text", "node", "leaders", "set_a", "set_b")
         .mapInArrow(set_reader(width), "node long, leaders array<long>, shingles binary"), "sets")
     members = sets.select("node", F.explode("leaders").alias("leader"), "shingles").where("node != leader")
     leader_sets = sets.where(F.array_contains("leaders", F.col("node")))
     star = shared.write(compared(members, leader_sets, percent), "star")
     links = star.where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    belongs = connected_components(links.union(links_by_deviation(star, sets, percent, shared)), shared)
+    first = connected_components(links, SharedTables(spark, "links-to-leaders")).withColumnRenamed("node", "of")
+    star = shared.write(star.join(first, F.col("node") == F.col("of"), "left")
+                        .withColumn("component", F.coalesce("component", "node")).drop("of"), "star-components")
+    apart = links_by_deviation(star, sets, percent, shared)
+    for side in "ab":
+        apart = (apart.join(first.withColumnRenamed("component", "whole"), F.col(side) == F.col("of"), "left")
+                 .withColumn(side, F.coalesce("whole", side)).select("a", "b"))
+    merged = connected_components(apart, shared).select(F.col("node").alias("part"), F.col("component").alias("whole"))
     joined = shared.write(
-        nodes.join(belongs.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
-        .select("row", "doc_id", "n_shingles", F.coalesce("component", "node", "row").alias("component")), "joined")
+        nodes.join(first, F.col("node") == F.col("of"), "left")
+        .withColumn("part_of", F.coalesce("component", "node"))
+        .join(merged, F.col("part_of") == F.col("part"), "left")
+        .select("row", "doc_id", "n_shingles", F.coalesce("whole", "part_of", "row").alias("component")), "joined")
     first = (joined.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
              .withColumnRenamed("component", "of"))
     return joined.join(first, F.col("component") == F.col("of")).select(
