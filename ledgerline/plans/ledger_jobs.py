@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import request_date
 from ledgerline.operators import ledger as L
 from ledgerline.operators import reports as R
+from ledgerline.operators import sales
 from ledgerline.operators import stock as S
+from ledgerline.operators import upkeep
 from ledgerline.sources.store import read_stored, replace_table
 from ledgerline.sources.tables import read_table
 
@@ -101,3 +103,33 @@ def approx_top_sellers(spark: SparkSession, folder: str, as_of=L.DEFAULT_AS_OF,
 def monthly_cash_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Income, spend and net cash per month over the counted ledger."""
     return S.monthly_cash_flow(L.counted_entries(read_table(spark, folder, "ledger")))
+
+
+def item_margins(spark: SparkSession, folder: str, as_of=L.DEFAULT_AS_OF) -> DataFrame:
+    """Gross margin of every inventory item up to ``as_of``, to see which goods earn money."""
+    return sales.item_margins(L.counted_entries(read_table(spark, folder, "ledger"), as_of),
+                              read_table(spark, folder, "inventory"))
+
+
+def demand_forecast(spark: SparkSession, folder: str, as_of=L.DEFAULT_AS_OF) -> DataFrame:
+    """Units of every inventory item that will sell in the 30 days after ``as_of``, to restock in time."""
+    return sales.demand_forecast(L.counted_entries(read_table(spark, folder, "ledger"), as_of),
+                                 read_table(spark, folder, "inventory"), as_of)
+
+
+def compact_ledger(spark: SparkSession, folder: str, cutoff=L.DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Store the ledger with old entries folded as ``ledger_compact``, and rows that are invalid as ``ledger_invalid``."""
+    ledger = read_table(spark, folder, "ledger")
+    replace_table(L.flag_transactions(ledger).where(~F.col("is_valid")), "ledger_invalid", store)
+    replace_table(upkeep.compact_entries(L.counted_entries(ledger), cutoff), "ledger_compact", store)
+    return read_stored(spark, "ledger_compact", store)
+
+
+def repair_item_names(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Names corrected in the ledger, which is stored as ``ledger_repaired``."""
+    ledger = read_table(spark, folder, "ledger")
+    names = upkeep.misspelt_names(ledger, L.counted_entries(ledger), read_table(spark, folder, "inventory"))
+    replace_table(names, "repaired_names", store)
+    names = read_stored(spark, "repaired_names", store)
+    replace_table(upkeep.correct_names(ledger, names), "ledger_repaired", store)
+    return names
