@@ -181,7 +181,16 @@ def set_reader(width: int):
     return read
 
 
-COMPARED = "leader long, node long, n long, n_leader long, away long, apart array<long>"
+COMPARED = "leader long, node long, n long, n_leader long, away long, apart array<long>, parity array<long>"
+
+#: Buckets of a set's shingles of which ``parity`` tells whether they hold an odd number; a multiple of 64.
+PARITY_BITS = 512
+
+
+def parity(hashes: np.ndarray) -> np.ndarray:
+    """The parities of a set's buckets. Two sets differ in at least as many shingles as they do in parities."""
+    held = np.bincount((hashes % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
 
 
 def comparer(percent: int):
@@ -202,8 +211,9 @@ def comparer(percent: int):
                 [batch["leader"], batch["node"], *[pa.array([len(x) for x in y], pa.int64())
                                                    for y in (ours, theirs, apart)],
                  pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, first)]), pa.int32()),
-                                          signed(np.concatenate(first or [np.empty(0, np.uint64)])))],
-                ["leader", "node", "n", "n_leader", "away", "apart"])
+                                          signed(np.concatenate(first or [np.empty(0, np.uint64)]))),
+                 pa.array([parity(x) for x in ours], pa.list_(pa.int64()))],
+                ["leader", "node", "n", "n_leader", "away", "apart", "parity"])
 
     return compare
 
@@ -241,6 +251,7 @@ def links_by_deviation(star: DataFrame, sets: DataFrame, percent: int, shared: S
     at most ``most``, the number of differences that their sizes allow. So they have ``common`` deviations at least,
     and one of those is among the first b - common + 1 of the one and the first a - common + 1 of the other.
     Additions come first: unlike gaps, which copies of one text tend to share, they are mostly a member's own.
+    Members whose parities differ too much are not compared.
     """
     ratio = (100 - percent) / (100 + percent)
     divided = (star.groupBy(F.col("leader").alias("of_leader"))
@@ -252,14 +263,16 @@ def links_by_deviation(star: DataFrame, sets: DataFrame, percent: int, shared: S
     fewest = F.ceil((F.col("away") + F.greatest("away", "beyond") - F.col("most")) / 2)
     prefix = lambda common: F.slice("apart", F.lit(1), F.greatest(
         F.lit(0), F.col("away") - F.greatest(F.lit(1), common) + 1).cast("int"))
-    columns = ["leader", "node", "n", "away", "component"]
+    columns = ["leader", "node", "n", "away", "component", "parity"]
     short = star.select(*[F.col(c).alias(f"{c}_a") for c in columns], F.explode(prefix(fewest)).alias("token_a"))
     long = star.select(*[F.col(c).alias(f"{c}_b") for c in columns],
                        F.explode(prefix(F.col("away") - F.col("most"))).alias("token_b"))
+    differ = " + ".join(f"bit_count(parity_a[{i}] ^ parity_b[{i}])" for i in range(PARITY_BITS // 64))
     pairs = short.join(long, F.expr(f"""
         leader_a = leader_b and token_a = token_b and component_a != component_b
         and (away_a < away_b or away_a = away_b and node_a < node_b)
-        and 100 * n_a >= {percent} * n_b and 100 * n_b >= {percent} * n_a""")).select(
+        and 100 * n_a >= {percent} * n_b and 100 * n_b >= {percent} * n_a
+        and ({differ}) * {100 + percent} <= (n_a + n_b) * {100 - percent}""")).select(
         F.col("node_a").alias("leader"), F.col("node_b").alias("other")).distinct()
     pairs = shared.write(pairs, "likely-pairs")
     pairs = pairs.join(sets, F.col("other") == F.col("node")).select("leader", "node", "shingles")
