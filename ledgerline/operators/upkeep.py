@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.ledger import COUNTED_LEDGER_SQL, _as_of_lit, signed_units
 
 #: Runs of white space, non-breaking and other Unicode spaces included.
-SPACES = "[\\t-\\r \u0085   -     　]+"
+SPACES = "[\\t-\\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 
 
 def compact_entries(counted: DataFrame, cutoff) -> DataFrame:
