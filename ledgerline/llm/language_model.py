@@ -1,12 +1,13 @@
-"""Scores of texts by a language model with deleted interpolation.
+"""Scores of texts by a bigram model with deleted interpolation.
 
-The probability of a word mixes its share after the previous word, its share overall and a uniform one. How much
-each counts depends on how often the previous word was seen; expectation-maximisation learns these weights from
-counts that were held out of the shares. The model is then counted again over all training documents.
+The probability of a word mixes its share after the previous word with its share overall. How much each counts depends
+on how often the previous word was seen; expectation-maximisation learns these weights from counts that were held out
+of the shares. The model is then counted again over all training documents. Words never seen share the probability
+that new words have in the held-out documents.
 
-Only words with a share of the corpus above HEAD_SHARE have bigrams of their own, so the tables sent to every task
-have a size bound whatever the corpus: 1 / HEAD_SHARE words. All others act as one class in bigrams, and a word's
-share of that class, exact for every word, completes its probability. Their counts are joined, never broadcast.
+A word's probability is what it would be without its pair, times a gain that only pairs seen in training have. So a
+text's score is a sum over its words plus the gains of its pairs, and both are joined to tables of all words and all
+pairs. The most frequent of each are looked up in the tasks instead, so no join has a hot key.
 """
 
 from __future__ import annotations
@@ -14,16 +15,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.hashing import chunks, hashed_words
+from ledgerline.llm.hashing import chunks, hashed_words, mixed
 from ledgerline.llm.tables import SharedTables
 
-HEAD_SHARE = 1 / 2000
-#: Words above this share are looked up in the tasks, a million at most; rarer ones are joined.
-LOOKUP_SHARE = 1e-6
+#: So many words, and so many pairs, are looked up in the tasks at most; rarer ones are joined.
+LOOKED_UP = 250_000
 #: The token that ends every document, and precedes its first word.
 END = np.uint64(0x9E3779B97F4A7C15)
 ROUNDS = 30
@@ -53,107 +54,156 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["word", "fitted", "held"])
 
 
-def class_of(words: np.ndarray, head: np.ndarray) -> np.ndarray:
-    """Index of each word in the sorted ``head``, or its length for all others."""
-    at = np.searchsorted(head, words)
-    return np.where(head[np.minimum(at, len(head) - 1)] == words, at, len(head)) if len(head) else at
+def find(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Index of each key in the sorted ``known``, or its length for all others."""
+    at = np.searchsorted(known, keys)
+    return np.where(known[np.minimum(at, len(known) - 1)] == keys, at, len(known)) if len(known) else at
 
 
-def contexts(classes: np.ndarray, end: int) -> np.ndarray:
-    """The class before each place; the end token comes before a document's first word."""
-    return np.concatenate([[end], classes[:-1]])
+def distinct_pairs(places: np.ndarray, end: int, group: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Groups, previous tokens, tokens and counts of the distinct pairs in each group of places.
+
+    ``end`` is the index of the end token, which comes before a document's first word.
+    """
+    n = end + 1
+    pairs, times = np.unique((group * n + np.concatenate([[end], places[:-1]])) * n + places, return_counts=True)
+    return pairs // (n * n), pairs // n % n, pairs % n, times
 
 
-def bigram_counter(head: np.ndarray):
-    """A function for mapInArrow: counts of class pairs in fitted and in held-out training documents, per task."""
+def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mixed(before) + words
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = len(head) + 1
-        end = int(class_of(np.array([END]), head)[0])
-        totals: dict[bool, np.ndarray] = {x: np.zeros(n * n, np.int64) for x in (False, True)}
+
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of each pair of tokens in fitted and in held-out training documents, summed within a batch."""
+    for batch in batches:
+        held, first = batch["held"].to_numpy(zero_copy_only=False), 0
+        for texts in chunks(batch["text"].to_pylist()):
+            words, places, owner = with_ends(texts)
+            of = held[first : first + len(texts)][owner].astype(np.int64)
+            first += len(texts)
+            group, before, word, times = distinct_pairs(places, len(words) - 1, of)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words[before].view(np.int64)), pa.array(words[word].view(np.int64)),
+                 pa.array(times * (group == 0)), pa.array(times * (group == 1))], ["before", "word", "fitted", "held"])
+
+
+def counts_adder(known: np.ndarray, counts: np.ndarray, fitted: np.ndarray):
+    """A function for mapInArrow: pairs with their key and the counts of both words.
+
+    Words in ``known`` become null and have their counts; the others stay and have null counts.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held, first = batch["held"].to_numpy(zero_copy_only=False), 0
-            for texts in chunks(batch["text"].to_pylist()):
-                words, places, owner = with_ends(texts)
-                classes = class_of(words, head)[places]
-                of = held[first : first + len(texts)][owner]
-                first += len(texts)
-                pairs = contexts(classes, end) * n + classes
-                for x, total in totals.items():
-                    found, times = np.unique(pairs[of == x], return_counts=True)
-                    total[found] += times
-        seen = np.flatnonzero(totals[False] + totals[True])
-        yield pa.RecordBatch.from_arrays([pa.array(seen), *[pa.array(t[seen]) for t in totals.values()]],
-                                         ["pair", "fitted", "held"])
+            sides = [batch[x].to_numpy().view(np.uint64) for x in ("before", "word")]
+            columns = {"pair": pa.array(pair_keys(*sides).view(np.int64)), "fitted": batch["fitted"],
+                       "held": batch["held"]}
+            for name, side in zip(("before", "word"), sides):
+                at = find(side, known)
+                rare = at == len(known)
+                columns |= {name: pa.array(side.view(np.int64), mask=~rare),
+                            f"{name}_count": pa.array(np.append(counts, 0)[at], mask=rare),
+                            f"{name}_fitted": pa.array(np.append(fitted, 0)[at], mask=rare)}
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return count
+    return add
 
 
-def interpolated(counts: np.ndarray, held: np.ndarray) -> np.ndarray:
-    """Log10 probabilities of a class (column) after another (row), from counts of pairs.
+def with_rare_counts(pairs: DataFrame, rare: DataFrame, side: str) -> DataFrame:
+    """Pairs with the counts of the words in column ``side`` that ``counts_adder`` left out."""
+    counts = rare.select(F.col("word").alias(side), F.col("count").alias(f"{side}_count"),
+                         F.col("fitted").alias(f"{side}_fitted"))
+    found = pairs.where(F.col(side).isNotNull()).drop(f"{side}_count", f"{side}_fitted").join(counts, side)
+    return pairs.where(F.col(side).isNull()).unionByName(found)
 
-    ``held`` are the pairs counted apart to learn the weights; they join the counts once these are known.
+
+def least_looked_up(counts: DataFrame, total: int) -> int:
+    """The least ``count`` that at most LOOKED_UP rows reach, where all counts add up to ``total``."""
+    top = 1 << 16
+    sizes = counts.groupBy(F.least("count", F.lit(top)).alias("count")).agg(F.count("*").alias("rows")).toPandas()
+    sizes = sizes.sort_values("count", ascending=False)
+    fitting = sizes["count"][sizes["rows"].cumsum() <= LOOKED_UP]
+    return int(fitting.min()) if len(fitting) else max(top, total // LOOKED_UP + 1)
+
+
+def bucket(count):
+    """Whole doublings of one more than a count, a column's or an array's.
+
+    The half keeps logarithms clear of whole numbers, where Spark and numpy may round differently.
     """
+    if isinstance(count, Column):
+        return F.floor(F.log2(count + 1.5)).cast("int")
+    return np.log2(count + 1.5).astype(int)
 
-    def shares(c: np.ndarray) -> list[np.ndarray]:
-        after = c / np.maximum(c.sum(1, keepdims=True), 1)
-        overall = np.broadcast_to(c.sum(0) / max(c.sum(), 1), c.shape)
-        return [after, overall, np.full(c.shape, 1 / len(c))]
 
-    buckets = lambda c: np.log2(c.sum(1) + 1).astype(int)
-    parts, bucket = shares(counts), buckets(counts)
-    weights = np.full((64, 3), 1 / 3)
+def pair_weights(cells: pd.DataFrame) -> np.ndarray:
+    """Weight of the share after the previous word, for each bucket of that word's count.
+
+    ``cells`` count held-out pairs by ``bucket`` and by ``ratio``, that of the share after the previous word to the
+    share overall. A word never seen has no shares after it, so the first weight is 0.
+    """
+    at, ratio, held = cells["bucket"].to_numpy(), cells["ratio"].to_numpy(), cells["held"].to_numpy()
+    weights = np.full(64, 0.5)
     for _ in range(ROUNDS):
-        each = [p * weights[bucket, i][:, None] for i, p in enumerate(parts)]
-        total = sum(each)
-        gained = np.stack([(held * e / total).sum(1) for e in each], 1)
-        sums = np.zeros((64, 3))
-        np.add.at(sums, bucket, gained)
-        # A small count of its own for each weight settles buckets that held-out documents hardly reach.
-        weights = (sums + 1) / (sums + 1).sum(1, keepdims=True)
-    counts = counts + held
-    bucket = buckets(counts)
-    return np.log10(sum(p * weights[bucket, i][:, None] for i, p in enumerate(shares(counts))))
-
-
-def scorer(head: np.ndarray, model: np.ndarray, known: np.ndarray, counts: np.ndarray):
-    """A function for mapInArrow: each document's sums, and its words that aren't in ``known``, one row each.
-
-    ``counts`` belong to the sorted words ``known``. A row without a word holds sums over the document.
+        part = weights[at] * ratio
+        # A count of one for each part settles buckets that held-out documents hardly reach.
+        weights = ((np.bincount(at, held * part / (part + 1 - weights[at]), 64) + 1) / (np.bincount(at, held, 64) + 2))
+    weights[0] = 0
+    return weights
+
+
+def scorer(known: np.ndarray, counts: np.ndarray, logs: np.ndarray, pairs: np.ndarray, gains: np.ndarray):
+    """A function for mapInArrow: each document's sums, and its words and pairs that aren't looked up, one row each.
+
+    ``counts`` and ``logs`` belong to the sorted words ``known``, ``gains`` to the sorted keys ``pairs``. A row without
+    a word and a pair holds sums over the document.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = int(class_of(np.array([END]), head)[0])
+        names = ["row", "doc_id", "word", "pair", "times", "known", "base", "score"]
         for batch in batches:
             rows, first = batch["row"].to_numpy(), 0
-            names = ["row", "doc_id", "word", "times", "known", "known_tail", "base", "bigrams", "tail_logs"]
             for texts in chunks(batch["text"].to_pylist()):
                 words, places, owner = with_ends(texts)
                 n = len(texts)
                 row, doc_id = rows[first : first + n], batch["doc_id"].slice(first, n)
                 first += n
-                classes = class_of(words, head)
-                at = class_of(words, known)
-                count = np.append(counts, 0)[at]
-                looked_up, tail = at < len(known), classes == len(head)
+                at = find(words, known)
+                looked_up = at < len(known)
                 total = lambda x: np.bincount(owner, x[places], n)
-                bigrams = np.bincount(owner, model[contexts(classes[places], end), classes[places]], n)
-                logs = np.log10(np.maximum(count, 1)) * (looked_up & tail)
+                group, before, word, times = distinct_pairs(places, len(words) - 1, owner)
+                keys = pair_keys(words[before], words[word])
+                gain = find(keys, pairs)
+                score = total(np.append(logs, 0)[at]) + np.bincount(group, np.append(gains, 0)[gain] * times, n)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row), doc_id, pa.nulls(n, pa.int64()), pa.array(np.bincount(owner, minlength=n)),
-                     pa.array(total(looked_up).astype(np.int64)), pa.array(total(looked_up & tail).astype(np.int64)),
-                     pa.array(total(np.log10(count + 0.1) * looked_up)), pa.array(bigrams), pa.array(total(logs))],
-                    names)
+                    [pa.array(row), doc_id, pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
+                     pa.array(np.bincount(owner, minlength=n)), pa.array(total(looked_up).astype(np.int64)),
+                     pa.array(total(np.log10(np.append(counts, 0)[at] + 0.1) * looked_up)), pa.array(score)], names)
+
+                def apart(owners: np.ndarray, times: np.ndarray, **key: np.ndarray) -> pa.RecordBatch:
+                    none = lambda kind: pa.nulls(len(owners), kind)
+                    word, pair = (pa.array(key[x].view(np.int64)) if x in key else none(pa.int64())
+                                  for x in ("word", "pair"))
+                    return pa.RecordBatch.from_arrays([pa.array(row[owners]), none(pa.int64()), word, pair,
+                                                       pa.array(times), none(pa.int64()), none(pa.float64()),
+                                                       none(pa.float64())], names)
+
                 rare = ~looked_up[places]
-                pairs, times = np.unique(owner[rare] * len(words) + places[rare], return_counts=True)
-                none = [pa.nulls(len(pairs), t) for t in (pa.int64(), pa.int64(), *[pa.float64()] * 3)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row[pairs // len(words)]), pa.nulls(len(pairs), pa.int64()),
-                     pa.array(words[pairs % len(words)].view(np.int64)), pa.array(times), *none], names)
+                found, often = np.unique(owner[rare] * len(words) + places[rare], return_counts=True)
+                yield apart(found // len(words), often, word=words[found % len(words)])
+                rare = gain == len(pairs)
+                yield apart(group[rare], times[rare], pair=keys[rare])
 
     return score
 
 
+def sorted_by(keys: pd.Series, *values: pd.Series) -> list[np.ndarray]:
+    keys = keys.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return [keys[order], *(x.to_numpy()[order] for x in values)]
+
+
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -172,47 +222,64 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         learned.mapInArrow(count_words, "word long, fitted long, held long").groupBy("word")
         .agg(F.sum("fitted").alias("fitted"), F.sum("held").alias("held")).withColumn("count", F.expr("fitted + held")),
         "words")
-    n, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    often = words.where(F.col("count") >= max(1, n * LOOKUP_SHARE)).select("word", "count").toPandas()
-    known = often["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(known)
-    known, counts = known[order], often["count"].to_numpy(np.int64)[order]
-    is_head = counts >= max(1, n * HEAD_SHARE)
-    head = known[is_head]
-
-    size = len(head) + 1
-    pairs = (learned.mapInArrow(bigram_counter(head), "pair long, fitted long, held long")
-             .groupBy("pair").agg(F.sum("fitted").alias("fitted"), F.sum("held").alias("held")).toPandas())
-    tables = np.zeros((2, size * size))
-    tables[:, pairs["pair"].to_numpy(np.int64)] = pairs[["fitted", "held"]].to_numpy().T
-    model = interpolated(*tables.reshape(2, size, size))
-
-    # Of the rare words' mass, words never seen get the share that held-out documents show.
-    tail = words.join(docs.sparkSession.createDataFrame([(int(x),) for x in head.view(np.int64)], "word long"),
-                      "word", "left_anti")
-    held, unseen = tail.agg(F.coalesce(F.sum("held"), F.lit(0)),
-                            F.coalesce(F.sum(F.expr("if(fitted = 0, held, 0)")), F.lit(0))).first()
+    n, distinct, fitted, held, unseen = words.agg(*[F.coalesce(F.expr(x), F.lit(0)) for x in (
+        "sum(count)", "count(*)", "sum(fitted)", "sum(held)", "sum(if(fitted = 0, held, 0))")]).first()
     new = (unseen + 1) / (held + 2)
-    in_tail = max(n - int(counts[is_head].sum()), 1)
-
+    least = least_looked_up(words, n)
+    often = words.where(F.col("count") >= least).select("word", "count", "fitted").toPandas()
+    known, counts, known_fitted = sorted_by(often["word"], often["count"], often["fitted"])
+    rare_words = words.where(F.col("count") < least)
+
+    counted = shared.write(
+        learned.mapInArrow(count_pairs, "before long, word long, fitted long, held long").groupBy("before", "word")
+        .agg(F.sum("fitted").alias("fitted"), F.sum("held").alias("held"))
+        .mapInArrow(counts_adder(known, counts, known_fitted),
+                    "pair long, fitted long, held long, before long, before_count long, before_fitted long, "
+                    "word long, word_count long, word_fitted long"), "counted")
+    pairs = with_rare_counts(with_rare_counts(counted, rare_words, "before"), rare_words, "word")
+
+    def ratio(pair: Column, before: Column, word: Column, total: int) -> Column:
+        """Share of a word after the previous one, as a multiple of its share overall."""
+        return pair.cast("double") / before * (total / (1 - new)) / word
+
+    # The weights depend on the ratios alone; steps of an eighth of a doubling keep the table of them small.
+    step = F.round(8 * F.log2(ratio(F.col("fitted"), F.col("before_fitted"), F.col("word_fitted"), fitted)))
+    cells = (pairs.where("held > 0").select(bucket(F.col("before_fitted")).alias("bucket"), "held",
+                                            F.when(F.col("fitted") > 0, step).alias("step"))
+             .groupBy("bucket", "step").agg(F.sum("held").alias("held")).toPandas())
+    cells["ratio"] = np.exp2(cells["step"].astype(float) / 8).fillna(0)
+    weights = pair_weights(cells)
+    by_bucket = lambda values, count: F.element_at(F.lit([float(x) for x in values]), bucket(count) + 1)
+
+    count = F.expr("fitted + held")
+    gains = pairs.select("pair", count.alias("count"), F.log10(
+        1 + by_bucket(weights / (1 - weights), F.col("before_count"))
+        * ratio(count, F.col("before_count"), F.col("word_count"), n)).alias("gain"))
+    least_pair = least_looked_up(counted.select(count.alias("count")), n)
+    often = gains.where(F.col("count") >= least_pair).select("pair", "gain").toPandas()
+
+    # Each token is also the one before another, or before the first word, so its count gives both its logarithms.
+    known_share = float(np.log10((1 - new) / max(n, 1)))
+    logs = np.log10(counts) + known_share + np.log10(1 - weights)[bucket(counts)]
     parts = shared.write(texts.select("row", "doc_id", "text").mapInArrow(
-        scorer(head, model, known, counts),
-        "row long, doc_id long, word long, times long, known long, known_tail long, base double, bigrams double, tail_logs double"),
-        "parts")
+        scorer(known, counts, logs, *sorted_by(often["pair"], often["gain"])),
+        "row long, doc_id long, word long, pair long, times long, known long, base double, score double"), "parts")
     rare = (parts.where("word is not null").select("row", "word", "times")
-            .join(words.where(F.col("count") < max(1, n * LOOKUP_SHARE)).select("word", "count"), "word", "left")
+            .join(rare_words.select("word", "count"), "word", "left")
             .groupBy("row").agg(
                 F.sum(F.expr("if(count is null, 0, times)")).alias("rare_known"),
-                F.sum(F.expr("if(count is null, times, 0)")).alias("unknown"),
                 F.sum(F.expr("times * log10(coalesce(count, 0) + 0.1D)")).alias("rare_base"),
-                F.sum(F.expr("times * log10(coalesce(count, 1))")).alias("rare_logs")))
-    sums = parts.where("word is null").drop("word").join(rare, "row", "left")
-    sums = sums.na.fill(0, ["rare_known", "unknown", "rare_base", "rare_logs"])
-    seen = F.col("known_tail") + F.col("rare_known")
+                F.sum(F.col("times") * F.coalesce(
+                    F.log10("count") + known_share + by_bucket(np.log10(1 - weights), F.col("count")),
+                    F.lit(float(np.log10(new))))).alias("rare_score")))
+    gained = (parts.where("pair is not null").select("row", "pair", "times")
+              .join(gains.where(F.col("count") < least_pair).select("pair", "gain"), "pair")
+              .groupBy("row").agg(F.sum(F.expr("times * gain")).alias("gained")))
+    sums = (parts.where("word is null and pair is null").drop("word", "pair").join(rare, "row", "left")
+            .join(gained, "row", "left").na.fill(0, ["rare_known", "rare_base", "rare_score", "gained"]))
     return sums.select(
         "doc_id", F.col("times").alias("n_tokens"), (F.col("known") + F.col("rare_known")).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (F.col("base") + F.col("rare_base")
          - F.col("times") * float(np.log10(n + 0.1 * (distinct + 1)))).alias("base_score"),
-        (F.col("bigrams") + F.col("tail_logs") + F.col("rare_logs")
-         + seen * float(np.log10((1 - new) / in_tail)) + F.col("unknown") * float(np.log10(new))).alias("score"))
+        (F.col("score") + F.col("rare_score") + F.col("gained")).alias("score"))

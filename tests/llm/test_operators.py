@@ -169,6 +169,23 @@ def test_language_model_base_and_gain(spark, sf001):
     assert sum(r.score - r.base_score for r in found if r.held_out) > 0
 
 
+@pytest.mark.parametrize("looked_up", [1_000_000, 100])
+def test_language_model_knows_the_pairs_of_rare_words(spark, monkeypatch, looked_up):
+    """Each word is a small share of the corpus; words and pairs are looked up, or mostly joined."""
+    monkeypatch.setattr(language_model, "LOOKED_UP", looked_up)
+    texts = [f"x{i % 3000} y{i % 3000}" for i in range(12_000)] + ["x5 y5", "x5 y6", "x5 unseen"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") < 12_000).collect()}
+    assert len(found) == len(texts)
+    usual, other, unseen = (found[12_000 + i] for i in range(3))
+    assert usual.base_score == pytest.approx(other.base_score)
+    assert usual.score > other.score + 2
+    assert [r.n_known for r in (usual, other, unseen)] == [3, 3, 2]
+    # These texts are some of all possible ones, whose probabilities add up to 1.
+    assert sum(10 ** found[i].score for i in range(3000)) < 1
+    assert found[5].score == pytest.approx(usual.score)
+
+
 def test_language_model_of_nothing(docs, empty):
     assert language_model.score_texts(docs, F.lit(False)).count() == len(odd_rows())
     assert language_model.score_texts(empty, F.lit(True)).isEmpty()
