@@ -107,6 +107,18 @@ def test_benchmark_passages(spark, docs, empty):
     assert decontamination.find_passages(empty, items).isEmpty()
 
 
+def test_passages_of_items_without_an_id(spark, docs):
+    """Each text is an item of its own, so the long one can't hide the others."""
+    items = spark.createDataFrame([(None, " ".join(WORDS[10:25])), (None, " ".join(f"v{i}" for i in range(99))),
+                                   (None, "two words"), (None, "Two words!")], "item_id long, text string")
+    for limit in ("10m", "-1"):  # joins by broadcast and by sorting
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        found = decontamination.find_passages(docs, items).collect()
+        assert sorted((r.doc_id, r.item_id) for r in found) == [(i, None) for i in (1, 2, 3, 6, 7, 10)]
+        assert decontamination.drop_contaminated(docs, items).count() == docs.count() - 6
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_packing_round_trip(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
