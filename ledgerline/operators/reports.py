@@ -35,9 +35,9 @@ def financial_report(counted: DataFrame, inventory: DataFrame, as_of, k: int = 5
     The ledger is read and de-duplicated once, into ``item_totals``, which is
     full-outer-joined to the inventory (both are one row per name) and folded
     by a single global aggregation: cash over every name, value over stocked
-    names, the sorted inventory summary, and the top ``k`` sellers taken from
-    a sorted list of the names that have sales. Both lists are bounded by the
-    number of product names, not by the ledger.
+    names and the sorted inventory summary, a list bounded by the inventory.
+    The top ``k`` sellers are picked within the tasks first, so that names
+    which only the ledger knows never meet in one task.
     """
     per_item = item_totals(counted)
     inv = inventory.select("item_name", "unit_price", F.lit(True).alias("_stocked"))
@@ -46,16 +46,18 @@ def financial_report(counted: DataFrame, inventory: DataFrame, as_of, k: int = 5
     value = (F.col("_stock") * F.col("unit_price")).cast("decimal(38,4)")
     summary = F.struct(F.col("item_name"), F.col("_stock").alias("stock"), F.col("unit_price"),
                        value.alias("value")).cast(_SUMMARY)
+    rank = [F.col("total_revenue").desc_nulls_last(), F.col("item_name").asc_nulls_first()]
+    sellers = per_item.where("has_sales = 1").orderBy(*rank).limit(k)
     # Sort key: revenue descending with nulls last, then name ascending with null first.
     seller = F.struct(F.col("total_revenue").isNull().alias("k1"), (-F.col("total_revenue")).alias("k2"),
                       F.col("item_name").isNotNull().alias("k3"), F.col("item_name").alias("k4"),
                       F.struct("item_name", "total_units", "total_revenue").cast(_TOP).alias("top"))
+    top = sellers.agg(F.sort_array(F.collect_list(seller)).alias("_top"))
     report = joined.agg(
         F.coalesce(F.sum("cash"), F.lit(0)).cast("decimal(38,2)").alias("cash_balance"),
         F.coalesce(F.sum(F.when(F.col("_stocked"), value)), F.lit(0)).cast("decimal(38,4)").alias("inventory_value"),
-        F.sort_array(F.collect_list(F.when(F.col("_stocked"), summary))).alias("inventory_summary"),
-        F.slice(F.sort_array(F.collect_list(F.when(F.col("has_sales") == 1, seller))), 1, k).alias("_top"))
-    return report.select(
+        F.sort_array(F.collect_list(F.when(F.col("_stocked"), summary))).alias("inventory_summary"))
+    return report.crossJoin(top).select(
         _as_of_lit(as_of).alias("as_of_date"), "cash_balance", "inventory_value",
         (F.col("cash_balance") + F.col("inventory_value")).cast("decimal(38,4)").alias("total_assets"),
         "inventory_summary",

@@ -35,6 +35,11 @@ def test_matches_sql(spark, store, job, sql, stores, folder_name):
     assert_matches(df, folder, sql)
 
 
+def test_financial_report_picks_top_sellers_within_tasks(spark, sf001, capsys):
+    J.financial_report(spark, sf001).explain()
+    assert "TakeOrderedAndProject(limit=5" in capsys.readouterr().out
+
+
 def test_financial_report_parts_agree(spark, sf001):
     report = J.financial_report(spark, sf001).first()
     cash = J.cash_balance(spark, sf001).first()["cash_balance"]
