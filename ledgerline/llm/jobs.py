@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (decontamination, exact_dedup, jaccard_join, language_id, language_model, packing, quality,
-                            secret_scan, sharding, toxicity)
+from ledgerline.llm import (decontamination, exact_dedup, importance_sampling, jaccard_join, language_id, language_model,
+                            packing, quality, secret_scan, sharding, toxicity, vector_codes, vector_graph)
 from ledgerline.llm.language_model import remainder
 from ledgerline.llm.tables import read_table
 
@@ -72,3 +72,18 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal texts and which of each group stays."""
     return exact_dedup.find_copies(read_table(spark, folder, "documents"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more, directly or through others."""
+    return vector_graph.find_near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes."""
+    return vector_codes.compress(read_table(spark, folder, "embeddings"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    return importance_sampling.draw_like(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
