@@ -8,8 +8,10 @@ allocation is taken. Documents meet where such signatures agree.
 
 Large groups of near copies share most signatures, so pairs inside a group are never listed. Each group is compared
 with one leader. Two of its members can only be similar without both being similar to the leader if they deviate
-from it in common shingles; those pairs are found by a join on the rarest deviations and verified exactly, unless
-links to leaders connect them already. So components are exact.
+from it alike; those pairs are found by a join on their first deviations, unless links to leaders connect them already.
+All this is done on parities, a few hundredths of a set's size: the shingles are hashed to buckets, of which each set
+keeps whether they hold an odd number. Two sets differ in at least as many shingles as parities, so no similar pair is
+lost. Whole sets are read and compared only for the pairs that remain, so components are exact.
 """
 
 from __future__ import annotations
@@ -115,13 +117,32 @@ def identity(hashes: np.ndarray) -> tuple[np.uint64, np.uint64]:
     return mixed(hashes).sum(dtype=np.uint64), mixed(hashes ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
 
 
+def size_steps(percent: int) -> int:
+    """By how many doublings, rounded up, the sizes of two sets that meet in a signature may differ."""
+    return int(np.ceil(np.log2(100 / min(70, percent) * 100 / percent)))
+
+
+def parity(hashes: np.ndarray, steps: int) -> np.ndarray:
+    """Which buckets hold an odd number of ``hashes``, as bits; there are over 2**``steps`` buckets a hash."""
+    buckets = 2 << steps + max(5, len(hashes).bit_length() - 1)
+    held = np.bincount((hashes & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.packbits((held & 1).astype(np.uint8), bitorder="little")
+
+
+def folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """The same parities for fewer buckets, of ``size`` bytes."""
+    while len(bits) > size:
+        bits = bits[: len(bits) // 2] ^ bits[len(bits) // 2 :]
+    return bits
+
+
 def profiler(width: int, percent: int):
-    """A function for mapInArrow: documents to their set sizes, identities and signatures."""
+    """A function for mapInArrow: documents to their set sizes, identities, parities and signatures."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands, more = [], schemes(percent)
+        bands, more, steps = [], schemes(percent), size_steps(percent)
         for batch in batches:
-            sizes, ids, found = [], [], []
+            sizes, ids, parities, found = [], [], [], []
             for hashes in shingle_sets(batch["text"].to_pylist(), width):
                 n = len(hashes)
                 while not bands or bands[-1].low * percent <= 100 * n:
@@ -130,6 +151,7 @@ def profiler(width: int, percent: int):
                        if n and (s.low <= n < s.high or n < s.low and 100 * n >= percent * s.low)]
                 sizes.append(n)
                 ids.append(identity(hashes))
+                parities.append(parity(hashes, steps).tobytes())
                 found.append(np.concatenate(own) if own else np.empty(0, np.uint64))
             ends = np.cumsum([0, *map(len, found)])
             ids = np.array(ids, np.uint64).reshape(-1, 2)
@@ -137,7 +159,8 @@ def profiler(width: int, percent: int):
                                              signed(np.concatenate(found or [np.empty(0, np.uint64)])))
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["doc_id"], pa.array(sizes, pa.int64()), signed(ids[:, 0]), signed(ids[:, 1]),
-                 lists], ["row", "doc_id", "n_shingles", "set_a", "set_b", "signatures"])
+                 pa.array(parities, pa.binary()), lists],
+                ["row", "doc_id", "n_shingles", "set_a", "set_b", "parity", "signatures"])
 
     return profile
 
@@ -175,60 +198,93 @@ def set_reader(width: int):
                 ids = np.array([identity(s) for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
                 same = (ids[:, 0] == batch["set_a"].to_numpy()) & (ids[:, 1] == batch["set_b"].to_numpy())
                 yield pa.RecordBatch.from_arrays(
-                    [batch["node"], batch["leaders"], pa.array([s.tobytes() for s in sets], pa.binary())],
-                    ["node", "leaders", "shingles"]).filter(pa.array(same))
+                    [batch["node"], pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"]
+                ).filter(pa.array(same))
 
     return read
 
 
-COMPARED = "leader long, node long, n long, n_leader long, away long, apart array<long>, parity array<long>"
-
-#: Buckets of a set's shingles of which ``parity`` tells whether they hold an odd number; a multiple of 64.
-PARITY_BITS = 512
-
+#: Longs of parities that two members' distance is estimated by before they are compared.
+PARITY_LONGS = 2
 
-def parity(hashes: np.ndarray) -> np.ndarray:
-    """The parities of a set's buckets. Two sets differ in at least as many shingles as they do in parities."""
-    held = np.bincount((hashes % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
-    return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
+COMPARED = "leader long, node long, alone boolean, n long, n_leader long, away long, apart array<int>, parity array<long>"
 
 
 def comparer(percent: int):
-    """A function for mapInArrow: each member's deviations from its leader, counted and the first of them listed.
+    """A function for mapInArrow: in which parities each member deviates from its leader, counted and the first listed.
 
-    Shingles that the member adds come before those it lacks. The list holds one more than two similar sets of the
-    member's size may differ in, which is all that ``links_by_deviation`` looks at.
+    Buckets that the leader has even come before odd ones: what a member adds is mostly its own, whereas copies of one
+    text tend to share gaps. The list holds one more than two similar sets of the member's size may differ in, which is
+    all that ``likely_pairs`` looks at; it is empty for members that are ``alone`` with their leader.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ours = [np.frombuffer(x, np.uint64) for x in batch["shingles"].to_pylist()]
-            theirs = [np.frombuffer(x, np.uint64) for x in batch["leader_shingles"].to_pylist()]
-            apart = [np.concatenate([np.setdiff1d(a, b, True), np.setdiff1d(b, a, True)])
-                     for a, b in zip(ours, theirs, strict=True)]
-            first = [x[: most_differences(len(a), percent) + 1] for x, a in zip(apart, ours)]
+            away, apart, parities = [], [], []
+            for ours, theirs, n, alone in zip(*(batch[x].to_pylist() for x in ("parity", "leader_parity", "n", "alone"))):
+                theirs = np.frombuffer(theirs, np.uint8)
+                theirs = folded(theirs, len(theirs) >> size_steps(percent))
+                ours = folded(np.frombuffer(ours, np.uint8), len(theirs))
+                added = np.flatnonzero(np.unpackbits(ours & ~theirs, bitorder="little"))
+                lacking = np.flatnonzero(np.unpackbits(theirs & ~ours, bitorder="little"))
+                away.append(len(added) + len(lacking))
+                most = 0 if alone else most_differences(n, percent) + 1
+                apart.append(np.concatenate([added, lacking])[:most].astype(np.int32))
+                few = folded(ours, 8 * PARITY_LONGS)
+                parities.append(np.pad(few, (0, 8 * PARITY_LONGS - len(few))).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch["leader"], batch["node"], *[pa.array([len(x) for x in y], pa.int64())
-                                                   for y in (ours, theirs, apart)],
-                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, first)]), pa.int32()),
-                                          signed(np.concatenate(first or [np.empty(0, np.uint64)]))),
-                 pa.array([parity(x) for x in ours], pa.list_(pa.int64()))],
-                ["leader", "node", "n", "n_leader", "away", "apart", "parity"])
+                [*(batch[x] for x in ("leader", "node", "alone", "n", "n_leader")), pa.array(away, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, apart)]), pa.int32()),
+                                          pa.array(np.concatenate(apart or [np.empty(0, np.int32)]))),
+                 pa.array(parities, pa.list_(pa.int64()))],
+                ["leader", "node", "alone", "n", "n_leader", "away", "apart", "parity"])
 
     return compare
 
 
+def compared(pairs: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    """COMPARED for ``pairs`` (leader, node, alone), whose sizes and parities are in ``parities`` (row, n, parity)."""
+    return (pairs.join(parities.withColumnRenamed("row", "node"), "node")
+            .join(parities.toDF("leader", "n_leader", "leader_parity"), "leader")
+            .select("leader", "node", "alone", "n", "n_leader", "parity", "leader_parity")
+            .mapInArrow(comparer(percent), COMPARED))
+
+
+def verifier(percent: int):
+    """A function for mapInArrow: those pairs (a, b) whose sets are similar."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = []
+            for i in range(batch.num_rows):
+                one, other = (np.frombuffer(batch[x][i].as_py(), np.uint64) for x in ("shingles", "other_shingles"))
+                common = len(np.intersect1d(one, other, assume_unique=True))
+                linked.append(100 * common >= percent * (len(one) + len(other) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    return verify
+
+
 def most_differences(n, percent: int):
     """In how many shingles a set of ``n`` may differ from a similar one; the larger that is, the more."""
     return (n * 100 + n * percent) * (100 - percent) // (percent * (100 + percent)) + 1
 
 
-def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """COMPARED and linked for ``pairs`` (leader, node, shingles), whose leaders' shingles are in ``sets``."""
-    leaders = sets.select(F.col("node").alias("of_leader"), F.col("shingles").alias("leader_shingles"))
-    found = (pairs.join(leaders, F.col("leader") == F.col("of_leader"))
-             .select("leader", "node", "shingles", "leader_shingles").mapInArrow(comparer(percent), COMPARED))
-    return found.withColumn("linked", similar(F.col("n") + F.col("n_leader"), F.col("away"), percent))
+def similar_pairs(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, percent: int,
+                  shared: SharedTables, name: str) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose documents' whole sets are similar."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
+    met = shared.write(nodes.where("row = node").join(wanted, F.col("node") == F.col("wanted"))
+                       .select(F.col("doc_id").alias("met_id"), "node", "set_a", "set_b"), f"{name}-met")
+    sets = shared.write(
+        likely_in(docs.select(F.col("doc_id").cast("long"), "text"), met)
+        .join(met, F.col("doc_id").eqNullSafe(F.col("met_id"))).select("text", "node", "set_a", "set_b")
+        .mapInArrow(set_reader(width), "node long, shingles binary").dropDuplicates(["node"]), f"{name}-sets")
+    linked = shared.write(
+        pairs.join(sets.withColumnRenamed("node", "a"), "a").join(sets.toDF("b", "other_shingles"), "b")
+        .select("a", "b", "shingles", "other_shingles").mapInArrow(verifier(percent), "a long, b long"), f"{name}-links")
+    shared.drop(f"{name}-met", f"{name}-sets")
+    return linked
 
 
 def likely_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -244,39 +300,36 @@ def likely_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
             .where(byte.bitwiseAND(F.expr("shiftleft(1, int(bit % 8))")) != 0).select(docs.columns))
 
 
-def links_by_deviation(star: DataFrame, sets: DataFrame, percent: int, shared: SharedTables) -> DataFrame:
-    """Links between members of one leader that lie in different components of ``star``, so not both link to it.
+def likely_pairs(star: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members of one leader that may be similar and lie in different components of ``star``.
 
-    Let a <= b be the numbers of two members' deviations. The members are similar when a + b - 2 * (common ones) is
+    Let a <= b be the numbers of two members' deviations. The members are similar only when a + b - 2 * (common ones) is
     at most ``most``, the number of differences that their sizes allow. So they have ``common`` deviations at least,
-    and one of those is among the first b - common + 1 of the one and the first a - common + 1 of the other.
-    Additions come first: unlike gaps, which copies of one text tend to share, they are mostly a member's own.
-    Members whose parities differ too much are not compared.
+    and one of those is among the first b - common + 1 of the one and the first a - common + 1 of the other. Only if
+    a + b is within ``most`` they need none in common; the token -1 joins such members.
+    One of the two is outside the leader's own component, so the many members of that are never paired with one another.
     """
-    ratio = (100 - percent) / (100 + percent)
     divided = (star.groupBy(F.col("leader").alias("of_leader"))
                .agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most"))
-    star = (star.join(divided, F.col("leader") == F.col("of_leader"), "left_semi").withColumn("most", F.expr(
+    star = star.join(divided, F.col("leader") == F.col("of_leader"), "left_semi").withColumn("most", F.expr(
         f"(n * 100 + n * {percent}) * {100 - percent} div {percent * (100 + percent)} + 1"))
-        .withColumn("beyond", F.when(F.col("linked"), F.floor(  # the fewest deviations of an unlinked partner
-            (F.col("n") * percent / 100 + F.col("n_leader")) * ratio - 1e-6)).otherwise(F.lit(0))))
-    fewest = F.ceil((F.col("away") + F.greatest("away", "beyond") - F.col("most")) / 2)
-    prefix = lambda common: F.slice("apart", F.lit(1), F.greatest(
-        F.lit(0), F.col("away") - F.greatest(F.lit(1), common) + 1).cast("int"))
-    columns = ["leader", "node", "n", "away", "component", "parity"]
-    short = star.select(*[F.col(c).alias(f"{c}_a") for c in columns], F.explode(prefix(fewest)).alias("token_a"))
+    prefix = lambda common: F.concat(
+        F.slice("apart", F.lit(1), F.greatest(F.lit(0), F.col("away") - F.greatest(F.lit(1), common) + 1).cast("int")),
+        F.when(F.col("away") <= F.col("most"), F.array(F.lit(-1))).otherwise(F.array().cast("array<int>")))
+    columns = ["leader", "node", "n", "away", "component", "own", "parity"]
+    short = star.select(*[F.col(c).alias(f"{c}_a") for c in columns],
+                        F.explode(prefix(F.ceil(F.col("away") - F.col("most") / 2))).alias("token_a"))
     long = star.select(*[F.col(c).alias(f"{c}_b") for c in columns],
                        F.explode(prefix(F.col("away") - F.col("most"))).alias("token_b"))
-    differ = " + ".join(f"bit_count(parity_a[{i}] ^ parity_b[{i}])" for i in range(PARITY_BITS // 64))
-    pairs = short.join(long, F.expr(f"""
+    differ = " + ".join(f"bit_count(parity_a[{i}] ^ parity_b[{i}])" for i in range(PARITY_LONGS))
+    near = F.expr(f"""
         leader_a = leader_b and token_a = token_b and component_a != component_b
         and (away_a < away_b or away_a = away_b and node_a < node_b)
         and 100 * n_a >= {percent} * n_b and 100 * n_b >= {percent} * n_a
-        and ({differ}) * {100 + percent} <= (n_a + n_b) * {100 - percent}""")).select(
-        F.col("node_a").alias("leader"), F.col("node_b").alias("other")).distinct()
-    pairs = shared.write(pairs, "likely-pairs")
-    pairs = pairs.join(sets, F.col("other") == F.col("node")).select("leader", "node", "shingles")
-    return compared(pairs, sets, percent).where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b"))
+        and (token_a >= 0 or (away_a + away_b) * {100 + percent} <= (n_a + n_b) * {100 - percent})
+        and ({differ}) * {100 + percent} <= (n_a + n_b) * {100 - percent}""")
+    found = short.where("not own_a").join(long, near).unionByName(short.where("own_a").join(long.where("not own_b"), near))
+    return found.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def similar(sizes, differ, percent: int):
@@ -299,8 +352,8 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     profiles = shared.write(texts.mapInArrow(
         profiler(width, percent),
-        "row long, doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>"), "profiles")
-    rows = profiles.drop("signatures")
+        "row long, doc_id long, n_shingles long, set_a long, set_b long, parity binary, signatures array<long>"), "profiles")
+    rows = profiles.drop("signatures", "parity")
     sets = shared.write(rows.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("row").alias("node")),
                         "distinct-sets")
     nodes = shared.write(rows.join(sets, ["set_a", "set_b"], "left"), "nodes")
@@ -310,7 +363,6 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
                    .mapInArrow(shared_only, "signature long, row long"))
     members = shared.write(shared_rows.join(nodes.select("row", "node"), "row")
                            .select("signature", "node").distinct(), "members")
-    shared.drop("profiles")
     sizes = members.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1")
     members = shared.write(members.join(sizes, "signature"), "groups")
     shared.drop("members")
@@ -318,27 +370,33 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     central = members.groupBy("node").agg(F.sum("size").alias("meets")).withColumnRenamed("node", "central")
     leaders = (members.join(central, F.col("node") == F.col("central")).groupBy("signature")
                .agg(F.max(F.struct("meets", "node")).alias("best")).select("signature", F.col("best.node").alias("leader")))
-    pairs = shared.write(members.join(leaders, "signature").where("node != leader")
-                         .select("leader", "node").distinct(), "pairs")
-
-    # Each text is read with the leaders that it meets, itself if it is one, so its set moves once per leader.
-    to_itself = pairs.select("leader", F.col("leader").alias("node")).distinct()
-    met = pairs.unionByName(to_itself).groupBy("node").agg(F.collect_list("leader").alias("leaders"))
-    met = shared.write(nodes.where("row = node").join(met, "node").select(
-        F.col("doc_id").alias("met_id"), "node", "leaders", "set_a", "set_b"), "met")
-    sets = shared.write(
-        likely_in(docs.select(F.col("doc_id").cast("long"), "text"), met)
-        .join(met, F.col("doc_id").eqNullSafe(F.col("met_id")))
-        .select("text", "node", "leaders", "set_a", "set_b")
-        .mapInArrow(set_reader(width), "node long, leaders array<long>, shingles binary"), "sets")
-    members = sets.select("node", F.explode("leaders").alias("leader"), "shingles").where("node != leader")
-    leader_sets = sets.where(F.array_contains("leaders", F.col("node")))
-    star = shared.write(compared(members, leader_sets, percent), "star")
-    links = star.where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b"))
+    # A member that meets its leader in groups of two only has nobody else to be compared with there.
+    pairs = shared.write(members.join(leaders, "signature").where("node != leader").groupBy("leader", "node")
+                         .agg((F.max("size") == 2).alias("alone")), "pairs")
+
+    met = pairs.select(F.explode(F.array("leader", "node")).alias("node")).distinct()
+    parities = shared.write(profiles.join(met, F.col("row") == F.col("node"), "left_semi").select(
+        "row", F.col("n_shingles").alias("n"), "parity"), "parities")
+    shared.drop("profiles", "groups")
+    near = similar(F.col("n") + F.col("n_leader"), F.col("away"), percent)
+    star = shared.write(compared(pairs, parities, percent).where(near | ~F.col("alone")), "star")
+    shared.drop("pairs")
+    likely = star.where(near)
+    links = similar_pairs(likely.select(F.col("leader").alias("a"), F.col("node").alias("b")), docs, nodes, width, percent,
+                          shared, "leaders")
     first = connected_components(links, SharedTables(spark, "links-to-leaders")).withColumnRenamed("node", "of")
-    star = shared.write(star.join(first, F.col("node") == F.col("of"), "left")
-                        .withColumn("component", F.coalesce("component", "node")).drop("of"), "star-components")
-    apart = links_by_deviation(star, sets, percent, shared)
+    of_leader = first.toDF("led", "leader_component")
+    star = (star.join(first, F.col("node") == F.col("of"), "left").join(of_leader, F.col("leader") == F.col("led"), "left")
+            .withColumn("component", F.coalesce("component", "node"))
+            .withColumn("own", F.col("component") == F.coalesce("leader_component", "leader")).drop("of", "led"))
+    star = shared.write(star, "star-components")
+    shared.drop("star")
+    apart = likely_pairs(star.where("not alone"), percent).select(F.col("a").alias("leader"), F.col("b").alias("node"))
+    apart = shared.write(compared(apart.withColumn("alone", F.lit(True)), parities, percent).where(near)
+                         .select(F.col("leader").alias("a"), F.col("node").alias("b")), "likely-pairs")
+    shared.drop("parities", "star-components")
+    if not apart.isEmpty():
+        apart = similar_pairs(apart, docs, nodes, width, percent, shared, "members")
     for side in "ab":
         apart = (apart.join(first.withColumnRenamed("component", "whole"), F.col(side) == F.col("of"), "left")
                  .withColumn(side, F.coalesce("whole", side)).select("a", "b"))
