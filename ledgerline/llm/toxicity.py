@@ -24,8 +24,8 @@ WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)
 #: Labelled texts the model learns from, at most.
 SAMPLE = 20_000
-#: Terms with a weight: at most so many, each with a share of toxic texts whose odds by chance are below e ** -10.
-TERMS, EVIDENCE = 4096, 10
+#: Terms with a weight are all whose share of toxic texts has odds by chance below e to the minus this.
+EVIDENCE = 4.5
 FACTORS = 4
 STEPS, RATE, DECAY = 300, 0.05, 1e-3
 #: Words whose terms a task remembers.
@@ -142,18 +142,19 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Factorization
     """The terms that matter, sorted, and the machine over them, learned from a sample of labelled ``docs``."""
     sample = labelled_sample(docs, labels.select("doc_id", "toxic"), "toxic", SAMPLE)
     sample = SharedTables(docs.sparkSession, "toxicity").write(
-        # Copies would pass off the words of one text as common ones.
-        sample.select("text", F.col("label").cast("long")).mapInArrow(fingerprint, "text string, label long, print long")
-        .dropDuplicates(["print", "label"]).drop("print"), "sample")
-    n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    counts = (sample.mapInArrow(count_terms, "term long, texts long, toxic long").groupBy("term")
+        sample.select("text", F.col("label").cast("long")).mapInArrow(fingerprint, "text string, label long, print long"),
+        "sample")
+    # Copies would pass off the words of one text as common ones, so the counts have one text of each group.
+    counted = sample.groupBy("print", "label").agg(F.min("text").alias("text")).select("text", "label")
+    n, toxic = counted.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    counts = (counted.mapInArrow(count_terms, "term long, texts long, toxic long").groupBy("term")
               .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).where("texts >= 3"))
     share = min(max(toxic / max(n, 1), 1e-6), 1 - 1e-6)
     evidence = F.expr(f"""toxic * ln(greatest(toxic, 1) / texts / {share}D)
         + (texts - toxic) * ln(greatest(texts - toxic, 1) / texts / {1 - share}D)""")
     best = counts.withColumn("evidence", evidence).where(F.col("evidence") >= EVIDENCE)
-    terms = np.sort(np.array([r.term for r in best.orderBy(F.desc("evidence"), "term").limit(TERMS).collect()], np.int64))
-    rows = sample.mapInArrow(indexer(terms), "places array<int>, label long").collect()
+    terms = np.sort(np.array([r.term for r in best.select("term").collect()], np.int64))  # bounded as the sample is
+    rows = sample.select("text", "label").mapInArrow(indexer(terms), "places array<int>, label long").collect()
     machine = FactorizationMachine(len(terms))
     if rows:
         machine.fit(*flat([r.places for r in rows]), np.array([r.label for r in rows]))
@@ -162,9 +163,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Factorization
 
 def scorer(terms: np.ndarray, machine: FactorizationMachine):
     """A function for mapInArrow: documents to their scores."""
+    known = TermIndex(terms)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = TermIndex(terms)
         for batch in batches:
             owner, places = flat([known.of_text(x) for x in batch["text"].to_pylist()])
             odds, _ = machine.log_odds(owner, places, batch.num_rows)
@@ -178,7 +179,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> D
     """(doc_id, score) for each row of ``docs``; the score, from 0 to 1, is the chance that the text is toxic.
 
     The model learns from the documents ``labelled`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) covers, at
-    most SAMPLE of them. Null and empty texts get the score of a text without known terms. Without labels every
+    most SAMPLE of them. Of near copies with the same label, one is counted when the model looks for telling terms, and
+    all are learned from. Null and empty texts get the score of a text without known terms. Without labels every
     score is 0.5. Only the columns named here are read.
     """
     terms, machine = learn(labelled, labels)
@@ -187,8 +189,16 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> D
 
 
 def drop_toxic(docs: DataFrame, labelled: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """``docs`` without the documents that score ``threshold`` or more, all columns unchanged."""
-    scores = score_toxicity(docs, labelled, labels).where(F.col("score") >= threshold)
-    toxic = SharedTables(docs.sparkSession, "toxic").write(
-        scores.select(F.col("doc_id").alias("toxic_id")).distinct(), "toxic")
-    return docs.join(toxic, docs["doc_id"] == toxic["toxic_id"], "left_anti")
+    """``docs`` without the rows that score ``threshold`` or more, all columns unchanged.
+
+    Every row is judged by its own text, also where doc_ids are null or repeat.
+    """
+    terms, machine = learn(labelled, labels)
+    score = scorer(terms, machine)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            judged = next(score(iter([batch])))
+            yield batch.filter(pa.array(judged["score"].to_numpy() < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

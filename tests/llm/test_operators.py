@@ -213,6 +213,20 @@ def test_held_out_labels(spark, sf001, job, label, recall):
     assert right >= 0.95 * len(found) and right >= recall * sum(r[label] for r in rows)
 
 
+def test_toxic_rows_go_by_their_own_texts(spark):
+    """Also where ids are null or repeat; all other columns stay. The insults are made-up words."""
+    texts = [f"{'vilk' if i % 4 == 0 else 'nice'} {'drom' if i % 4 == 0 else 'day'} word{i % 50}" for i in range(200)]
+    rows = [(i, x, "clash") for i, x in enumerate(texts)] + [
+        (None, "vilk drom", "a"), (None, "a nice day", "b"), (300, "vilk drom", "c"), (300, "a nice day", "d"), (301, None, "e")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, score string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    left = toxicity.drop_toxic(table, table, labels)
+    assert left.columns == table.columns
+    assert sorted(r.score for r in left.where("doc_id is null or doc_id >= 200").collect()) == ["b", "d", "e"]
+    assert left.where("doc_id < 200").count() == 150
+    assert toxicity.drop_toxic(table.where("false"), table, labels).isEmpty()
+
+
 def test_classifiers_without_labels(spark, docs, empty):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     for score in (toxicity.score_toxicity, quality.score_quality):
