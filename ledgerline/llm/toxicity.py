@@ -25,7 +25,7 @@ STEMS = (4, 5, 6)
 #: Labelled texts the model learns from, at most.
 SAMPLE = 20_000
 #: Terms with a weight are all whose share of toxic texts has odds by chance below e to the minus this.
-EVIDENCE = 4.5
+EVIDENCE = 6.5
 FACTORS = 4
 STEPS, RATE, DECAY = 300, 0.05, 1e-3
 #: Words whose terms a task remembers.
