@@ -1,8 +1,8 @@
 """Settlement jobs: sequencing, shared-stock admission, postings, balances and results.
 
-``settle_orders`` runs structured orders end to end. Admission here judges
-each order against the ledger as it stands (``order_jobs``); ``allocate_stock``
-is the first-come-first-served variant in which orders compete for stock.
+``settle_orders`` runs structured orders end to end and judges each against the
+ledger as it stands. In ``fulfil_orders`` they are served in turn, so that each
+sees the stock and cash that earlier ones left.
 """
 
 from __future__ import annotations
@@ -29,14 +29,16 @@ class Settlement:
 
     ``lines`` defaults to the folder's ``order_lines``; extracted orders can
     be passed instead, and ``ledger`` replaces the folder's ledger (for
-    example with postings of earlier runs added). Frames used by several outputs (decided lines,
+    example with postings of earlier runs added). With ``in_turn``, each order
+    is judged by the stock that earlier accepted orders left, and cash refuses
+    none; otherwise each is judged by the ledger alone. Frames used by several outputs (decided lines,
     verdicts, discounts and line amounts) are materialised once in reliable
     storage, so each is computed a single time and a lost executor does not
     replay the whole chain.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lines: DataFrame | None = None,
-                 ledger: DataFrame | None = None):
+                 ledger: DataFrame | None = None, in_turn: bool = False):
         self.spark, self.folder = spark, folder
         self.lines = lines if lines is not None else read_table(spark, folder, "order_lines")
         self.inventory = read_table(spark, folder, "inventory")
@@ -44,12 +46,15 @@ class Settlement:
         self.headers = cut_lineage(A.order_headers(A.distinct_lines(self.lines)), spark, "order-headers")
         self.valid = A.distinct_lines(self.lines).join(
             self.headers.where("is_valid").select("order_id", "due_date"), "order_id")
-        self.decided = cut_lineage(A.decide_lines(A.line_stock(self.valid, self.counted), self.inventory),
-                                   spark, "decided-lines")
+        self.in_turn = in_turn
         self._cash = None
         self._verdicts = None
         self._seq = None
         self._priced = None
+        self.decided = cut_lineage(A.decide_lines(A.line_stock(self.valid, self.counted), self.inventory),
+                                   spark, "decided-lines")
+        if in_turn:
+            self.decided = S.allocated_lines(self.decided, self.seq)
 
     @property
     def cash(self):
@@ -60,7 +65,7 @@ class Settlement:
     @property
     def verdicts(self) -> DataFrame:
         if self._verdicts is None:
-            self._verdicts = cut_lineage(A.order_verdicts(self.decided, self.cash), self.spark, "verdicts")
+            self._verdicts = cut_lineage(A.order_verdicts(self.decided, None if self.in_turn else self.cash), self.spark, "verdicts")
         return self._verdicts
 
     @property
@@ -95,6 +100,9 @@ class Settlement:
         deltas = S.posting_deltas(posted, self.inventory)
         return S.balance_history(self.headers, self.seq, deltas, self.counted, self.inventory)
 
+    def fulfilment(self, posted: DataFrame) -> DataFrame:
+        return S.fulfilment(self.verdicts, self.seq, S.posting_deltas(posted, self.inventory), self.cash)
+
     def responses(self, metadata: DataFrame | None = None) -> DataFrame:
         quotes, _ = self.quotes()
         return Q.render_responses(self.verdicts, quotes, metadata)
@@ -117,6 +125,19 @@ def allocate_stock(spark: SparkSession, folder: str) -> DataFrame:
     return S.allocate_stock(run.decided, run.seq)
 
 
+def fulfil_orders(spark: SparkSession, folder: str, target: str | None = None, store: str | None = None) -> DataFrame:
+    """Serve the valid orders in turn from shared stock and book them; per order its verdict and the cash around it.
+
+    Invalid orders are set aside in ``unserved_orders`` with a reason. The bookings go once to the ledger at
+    ``target``, by default one under the store for each input folder.
+    """
+    run = Settlement(spark, folder, in_turn=True)
+    replace_table(run.headers.where(~F.col("is_valid")).select("order_id", "request_id", "reason"), "unserved_orders", store)
+    posted = cut_lineage(run.postings(), spark, "fulfilled-postings")
+    append_once(posted, target or place_for(spark, "fulfilled_postings", folder, store), ["id"])
+    return run.fulfilment(posted)
+
+
 def running_cash_check(spark: SparkSession, folder: str) -> DataFrame:
     run = Settlement(spark, folder)
     deltas = S.posting_deltas(run.postings(), run.inventory)

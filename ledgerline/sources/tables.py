@@ -26,6 +26,7 @@ TABLE_COLUMNS: dict[str, list[tuple[str, str]]] = {
                           ("received_at", "timestamp")],
     "request_history": [("request_id", "bigint"), ("mood", "string"), ("job", "string"),
                         ("need_size", "string"), ("event", "string"), ("response", "string")],
+    "past_matches": [("match_id", "bigint"), ("phrase", "string"), ("item_name", "string")],
     "past_quotes": [("request_id", "bigint"), ("total_amount", "decimal(18,2)"),
                     ("quote_explanation", "string"), ("request_metadata", "string")],
 }

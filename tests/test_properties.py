@@ -1,6 +1,5 @@
 """Invariants over generated inputs, and plan checks."""
 
-import datetime as dt
 import os
 from decimal import Decimal
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import quoting as Q
 from ledgerline.plans import ledger_jobs, order_jobs, quote_jobs, request_jobs
+from ledgerline.sources.tables import read_table
 
 line = st.tuples(st.integers(min_value=1, max_value=20000),
                  st.decimals(min_value=Decimal("0.0001"), max_value=Decimal("50"), places=4))
@@ -62,13 +62,13 @@ def test_no_row_at_a_time_python(spark, sf001, job):
 
 def test_every_request_gets_one_response(spark, sf001, store):
     responses = request_jobs.process_requests(spark, sf001, store=store)
-    dated = request_jobs.read_dated_requests(spark, sf001)
-    assert responses.count() == dated.count() == responses.select("request_id").distinct().count()
-    for r in responses.collect():
+    asked = {r.request_id for r in read_table(spark, sf001, "incoming_requests").collect()}
+    answers = responses.collect()
+    assert sorted(r.request_id for r in answers) == sorted(asked)
+    for r in answers:
         assert r.response.startswith("Ordering Error: ") or r.response.split(",")[0].isdigit()
         if r.is_success and not r.response.startswith("Ordering Error: "):
-            assert r.cash_balance is not None and r.inventory_value is not None
-    assert isinstance(dated.first().request_date, dt.date)
+            assert r.cash_balance is not None and r.inventory_value is not None and r.cash_short is not None
     assert os.path.isdir(store)
 
 

@@ -6,15 +6,17 @@ import glob
 import os
 import tempfile
 from collections import defaultdict
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import intake as I
 from ledgerline.operators.sequencing import global_sequence, running_sum
+from ledgerline.plans import ledger_jobs
 from ledgerline.plans import request_jobs as R
 from ledgerline.plans import settlement_jobs as J
+from ledgerline.session import place_for
 from tests.oracle import assert_matches
 
 CASES = [
@@ -47,7 +49,10 @@ def test_sequence_and_running_sum_split_blocks(spark):
 
 
 def _serial_allocation(decided_rows, seq):
-    """Plain-Python model: judge orders one at a time, consuming stock as they are accepted."""
+    """Plain-Python model: judge orders one at a time, consuming stock as they are accepted.
+
+    Gives each order's error, or None, and the lines that it restocks.
+    """
     by_order = defaultdict(list)
     for r in decided_rows:
         by_order[r.order_id].append(r)
@@ -69,13 +74,17 @@ def _serial_allocation(decided_rows, seq):
             else:
                 o = "from_stock"
             outcomes.append((r, o, s))
-        fails = any(o in ("unknown_item", "insufficient_stock") or
-                    (o in ("restock", "top_up") and r.arrival_date > r.due_date) for r, o, _ in outcomes)
-        if not fails:
+        errors = [f"Unknown inventory item: {r.item_name}" if o == "unknown_item" else
+                  f"Insufficient stock for item {r.item_name}: requested {r.quantity}, available {s}."
+                  for r, o, s in outcomes if o in ("unknown_item", "insufficient_stock")]
+        errors += [f"The order for item '{r.item_name}' will arrive on {r.arrival_date}. This is later than your "
+                   f"expected delivery date: {r.due_date}."
+                   for r, o, _ in outcomes if o in ("restock", "top_up") and r.arrival_date > r.due_date]
+        if not errors:
             for r, o, _ in outcomes:
                 if o == "from_stock":
                     used[r.item_name] += r.quantity
-        out[oid] = not fails
+        out[oid] = errors[0] if errors else None, [r for r, o, _ in outcomes if o in ("restock", "top_up")]
     return out
 
 
@@ -87,11 +96,39 @@ def test_allocate_stock_equals_serial_model(spark, folder_name):
     want = _serial_allocation(run.decided.collect(), seq)
     got = {r.order_id: r for r in J.allocate_stock(spark, folder).collect()}
     assert set(got) == set(want)
-    assert {o: r.is_accepted for o, r in got.items()} == want
+    assert {o: r.error for o, r in got.items()} == {o: error for o, (error, _) in want.items()}
     assert all((r.error is None) == r.is_accepted for r in got.values())
     assert [got[o].seq for o in sorted(got, key=lambda o: seq[o])] == sorted(seq.values())
 
 
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_fulfilled_orders_share_stock_and_cash(spark, folder_name, store):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
+    run = J.Settlement(spark, folder)
+    seq = {r.order_id: r.seq for r in run.seq.collect()}
+    want = _serial_allocation(run.decided.collect(), seq)
+    sold = defaultdict(Decimal)
+    booked_lines = run.decided.select("order_id", "line_no")  # a line without a date of its own isn't booked
+    for r in run.pricing()[1].join(booked_lines, ["order_id", "line_no"], "left_semi").collect():
+        sold[r.order_id] += r.line_amount
+    got = {r.order_id: r for r in J.fulfil_orders(spark, folder, store=store).collect()}
+    assert got.keys() == want.keys()
+    cash = ledger_jobs.cash_balance(spark, folder, None).first().cash_balance
+    for oid in sorted(want, key=seq.get):
+        (error, restocked), r = want[oid], got[oid]
+        costs = [] if error else [x.quantity * x.unit_price for x in restocked]
+        short = error is None and sum(costs) > cash
+        assert (r.seq, r.is_accepted, r.error, r.restock_cost, r.cash_before, r.cash_short) == (
+            seq[oid], error is None, error, sum(costs), cash, short)
+        if error is None:
+            cash += sold[oid] - sum(x.quantize(Decimal("0.01"), ROUND_HALF_UP) for x in costs)
+        assert r.cash_after == cash
+    target = place_for(spark, "fulfilled_postings", folder, store)
+    booked = spark.read.parquet(target).count()
+    assert {r.order_id: r for r in J.fulfil_orders(spark, folder, store=store).collect()} == got
+    assert spark.read.parquet(target).count() == booked
+
+
 def test_postings_and_balances_hold_invariants(spark, sf001):
     run = J.Settlement(spark, sf001)
     posted = run.postings()
