@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 HISTORY_DATE = dt.date(2025, 1, 1)
@@ -45,6 +45,29 @@ def unpack_metadata(quotes: DataFrame) -> DataFrame:
     return quotes.select("*", *[metadata_value(F.col("request_metadata"), k).alias(k) for k in METADATA_KEYS])
 
 
+REQUEST_CSV = "mood string, job string, need_size string, event string, response string"
+
+
+def read_request_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Past requests from the CSV files in ``path``, with ``id`` = their position from 1, in the files' name order.
+
+    The files have a header and the columns of REQUEST_CSV. Records end with a line feed; quoted texts may span lines,
+    of any kind, and hold doubled quotes. A
+    file with such texts is read by one task, so its records keep their order there. Each file's count gives where
+    the next one's ids start, and no record moves. Texts come back as written, but empty ones as null.
+    """
+    rows = (spark.read.schema(REQUEST_CSV).option("header", True).option("multiLine", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("maxCharsPerColumn", -1).option("lineSep", "\n").csv(path)
+            .select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at")))
+    files = rows.groupBy("_file").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))  # one row per file
+    starts = files.select("_file", F.col("_first") - F.coalesce(before, F.lit(0)) - 1)
+    starts = starts.toDF("_file", "_offset")
+    text = [F.when(F.length(c) > 0, F.col(c)).alias(c) for c in rows.columns[:5]]
+    return rows.join(starts, "_file").select((F.col("_at") - F.col("_offset")).alias("id"), *text)
+
+
 def read_request_history(raw: DataFrame) -> DataFrame:
     """One row per request id (the table promises equal ids are copies)."""
     return raw.dropDuplicates(["request_id"]).select(

@@ -89,9 +89,17 @@ def counted_entries(ledger: DataFrame, as_of=None) -> DataFrame:
         "id", "item_name", "transaction_type", "units", "price", "entry_date")
 
 
-def entries_to_append(ledger: DataFrame) -> DataFrame:
+ENTRY_COLUMNS = ["id", "transaction_type", "item_name", "units", "price", "entry_date"]
+
+
+def entries_to_append(ledger: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Valid, de-duplicated entries of a batch, each with an id that is unique and stable.
 
+    ``existing`` (ENTRY_COLUMNS) are the entries already in the target. An entry
+    whose id belongs to a different one there gets the id that it would have
+    got beside that one in a single batch. An entry that is there already,
+    under its own or such an id, is left out.
+
     A row keeps its own id unless another distinct row carries the same id;
     then the first of them (by content) keeps it and the others get an id
     derived from id and content. Rows without an id get one derived from
@@ -103,16 +111,27 @@ def entries_to_append(ledger: DataFrame) -> DataFrame:
     content = F.to_json(F.struct("item_name", "transaction_type", "units", "price", "transaction_date"))
     with_id = (valid.where(F.col("id").isNotNull()).dropDuplicates(LEDGER_COLUMNS)
                .withColumn("_content", content)
-               .withColumn("_n", F.row_number().over(Window.partitionBy("id").orderBy("_content")))
-               .withColumn("id", F.when(F.col("_n") == 1, F.col("id"))
-                           .otherwise(F.md5(F.concat_ws(":", F.col("id"), F.col("_content"))))))
+               .withColumn("_n", F.row_number().over(Window.partitionBy("id").orderBy("_content"))))
+    if existing is not None:
+        taken = existing.select(F.col("id").alias("_taken"), entry_content().alias("_theirs"))
+        with_id = with_id.join(taken, F.col("id") == F.col("_taken"), "left").where(
+            F.col("_theirs").isNull() | (F.col("_theirs") != entry_content()))
+    else:
+        with_id = with_id.withColumn("_taken", F.lit(None))
+    with_id = with_id.withColumn("id", F.when((F.col("_n") == 1) & F.col("_taken").isNull(), F.col("id")).otherwise(
+        F.md5(F.concat_ws(":", F.col("id"), F.col("_content")))))
     without_id = (valid.where(F.col("id").isNull())
                   .withColumn("_content", content)
                   .withColumn("_n", F.row_number().over(Window.partitionBy("_content").orderBy("_content")))
                   .withColumn("id", F.md5(F.concat_ws(":", F.lit("entry"), F.col("_content"),
                                                       F.col("_n").cast("string")))))
-    return with_id.unionByName(without_id).select(
-        "id", "transaction_type", "item_name", "units", "price", "entry_date")
+    entries = with_id.select(ENTRY_COLUMNS).unionByName(without_id.select(ENTRY_COLUMNS))
+    return entries if existing is None else entries.join(existing.select("id").distinct(), "id", "left_anti")
+
+
+def entry_content() -> Column:
+    """All of an entry but its id, as text."""
+    return F.to_json(F.struct("item_name", "transaction_type", "units", "price", "entry_date"))
 
 
 def signed_units() -> Column:

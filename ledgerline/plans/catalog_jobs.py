@@ -11,7 +11,7 @@ from ledgerline.operators import catalog as C
 from ledgerline.operators import ledger as L
 from ledgerline.plans import quote_jobs
 from ledgerline.session import store_root
-from ledgerline.sources.store import append_once, read_stored, replace_table
+from ledgerline.sources.store import append_once, read_stored, read_target, replace_table
 from ledgerline.sources.tables import read_table
 
 
@@ -71,7 +71,11 @@ def append_transactions(spark: SparkSession, folder: str, target: str | None = N
     Invalid rows are set aside in the ``append_rejects`` table. Without a
     target, a new empty ledger folder under the store is used.
     """
-    batch = read_table(spark, folder, "ledger")
+    return append_batch(spark, read_table(spark, folder, "ledger"), target, store)
+
+
+def append_batch(spark: SparkSession, batch: DataFrame, target: str | None = None, store: str | None = None) -> DataFrame:
+    """Append the ledger rows ``batch`` to ``target``; entries that it holds already are not written again."""
     replace_table(L.flag_transactions(batch).where(~F.col("is_valid")), "append_rejects", store)
     target = target or f"{store_root(spark, store)}/ledger_appends/{uuid.uuid4().hex}"
-    return append_once(L.entries_to_append(batch), target, ["id"])
+    return append_once(L.entries_to_append(batch, read_target(spark, target)), target, ["id"])

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,3 +62,20 @@ def test_append_is_valid_unique_and_replay_safe(spark, odd):
     assert spark.read.parquet(target).count() == len(rows)
     own = {r.id for r in read_table(spark, odd, "ledger").where(F.col("id").isNotNull()).select("id").collect()}
     assert len(own & set(ids)) > 0
+
+
+LEDGER = "id string, item_name string, transaction_type string, units long, price decimal(18,2), transaction_date string"
+
+
+def test_a_later_entry_with_a_used_id_is_kept(spark, store):
+    # Made-up entries: "a" names one in the first batch and others later on.
+    entry = lambda id, units: (id, "cover card", "sales", units, Decimal(units), "2025-03-01")
+    target = f"{store}/target"
+    append = lambda *entries: J.append_batch(spark, spark.createDataFrame(entries, LEDGER), target, store).collect()
+    assert [r.id for r in append(entry("a", 1), entry("b", 2), entry("a", 1))] in (["a", "b"], ["b", "a"])
+    later = append(entry("a", 3), entry("a", 1), entry("a", 4), entry("c", 5))
+    assert {r.units for r in later} == {3, 4, 5}
+    ids = {r.units: r.id for r in later}
+    assert ids[5] == "c" and len({*ids.values(), "a", "b"}) == 5
+    assert append(entry("a", 4)) == append(entry("a", 3), entry("a", 1), entry("a", 4), entry("c", 5)) == []
+    assert spark.read.parquet(target).count() == 5
