@@ -2,7 +2,8 @@
 
 Each module holds one operator over a table of documents (``doc_id``, ``text``
 and any other columns): exact and near duplicates, benchmark passages, toxicity,
-quality, language, secrets, language-model scores, packing and sharding.
+quality, language, secrets, language-model scores, packing, sharding and
+importance resampling. Two more work on vectors: near duplicates and codes.
 ``jobs`` applies each of them to the tables in a folder.
 """
 
