@@ -5,14 +5,15 @@ on how often the previous word was seen; expectation-maximisation learns these w
 of the shares. The model is then counted again over all training documents. Words never seen share the probability
 that new words have in the held-out documents.
 
-A word's probability is what it would be without its pair, times a gain that only pairs seen in training have. So a
-text's score is a sum over its words plus the gains of its pairs, and both are joined to tables of all words and all
-pairs. The most frequent of each are looked up in the tasks instead, so no join has a hot key.
+Documents are grouped into chunks of some megabytes. A chunk asks for the counts of its distinct words and pairs of
+words, and scores its texts with the answers. It sends one packed list of keys to each of many ranges of keys; a range
+adds up what all chunks sent and answers each list with one of counts. So a frequent word costs a chunk one entry, no
+task holds more than a chunk or a range, and no table of words or pairs is ever broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,130 +21,138 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.hashing import chunks, hashed_words, mixed
+from ledgerline.llm.hashing import hashed_words, mixed
 from ledgerline.llm.tables import SharedTables
 
-#: So many words, and so many pairs, are looked up in the tasks at most; rarer ones are joined.
-LOOKED_UP = 250_000
+#: UTF-8 bytes of text in a chunk, on average, and for each range of keys.
+CHUNK_BYTES = 8_000_000
+RANGE_BYTES = 16_000_000
 #: The token that ends every document, and precedes its first word.
 END = np.uint64(0x9E3779B97F4A7C15)
 ROUNDS = 30
+#: What a chunk's documents are for: shares, weights of the shares, or neither.
+FITTED, HELD, OTHER = range(3)
 
 
 def remainder(key: Column, divisor: int, salt: str = "") -> Column:
     return F.crc32(F.concat(F.coalesce(key.cast("string"), F.lit("")), F.lit(salt)).cast("binary")) % divisor
 
 
-def with_ends(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct tokens' hashes, the index of each place's token, and the text of each place; END ends each text."""
-    distinct, places, ends = hashed_words(texts)
-    owner = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
-    return np.append(distinct, END), np.insert(places, ends, len(distinct)), np.insert(owner, ends, range(len(texts)))
+class Tokens(NamedTuple):
+    """Sorted distinct keys of words (even) and pairs (odd) with their counts, and for each token where its keys are."""
 
+    keys: np.ndarray
+    times: np.ndarray
+    text: np.ndarray
+    word: np.ndarray
+    before: np.ndarray
+    pair: np.ndarray
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each token in fitted and in held-out training documents, summed within a batch of documents."""
-    for batch in batches:
-        held, first = batch["held"].to_numpy(zero_copy_only=False), 0
-        for texts in chunks(batch["text"].to_pylist()):
-            words, places, owner = with_ends(texts)
-            of = held[first : first + len(texts)][owner]
-            first += len(texts)
-            counts = [np.bincount(places[of == x], minlength=len(words)) for x in (False, True)]
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *map(pa.array, counts)],
-                                             ["word", "fitted", "held"])
 
+def tokens_of(texts: pa.ChunkedArray) -> Tokens:
+    distinct, places, ends = hashed_words([(x or "").encode().lower() for x in texts.to_pylist()])
+    text = np.insert(np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0)), ends, range(len(ends)))
+    places = np.insert(places, ends, len(distinct))
+    words = np.append(distinct, END)
+    # An end token precedes the first word of each text, also of the chunk's first.
+    before = np.concatenate([places[-1:], places[:-1]])
+    one = np.uint64(1)
+    pairs, pair = np.unique((mixed(words[before]) + words[places]) | one, return_inverse=True)
+    keys, at = np.unique(np.concatenate([words & ~one, pairs]), return_inverse=True)
+    word_at, pair_at = at[: len(words)], at[len(words) :]
+    word, pair = word_at[places], pair_at[pair]
+    times = np.bincount(word, minlength=len(keys)) + np.bincount(pair, minlength=len(keys))
+    return Tokens(keys, times, text, word, word_at[before], pair)
 
-def find(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Index of each key in the sorted ``known``, or its length for all others."""
-    at = np.searchsorted(known, keys)
-    return np.where(known[np.minimum(at, len(known) - 1)] == keys, at, len(known)) if len(known) else at
 
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, first the lowest byte of each, then the next: small ones leave runs of zeros to compress."""
+    return numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
 
-def distinct_pairs(places: np.ndarray, end: int, group: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Groups, previous tokens, tokens and counts of the distinct pairs in each group of places.
 
-    ``end`` is the index of the end token, which comes before a document's first word.
-    """
-    n = end + 1
-    pairs, times = np.unique((group * n + np.concatenate([[end], places[:-1]])) * n + places, return_counts=True)
-    return pairs // (n * n), pairs // n % n, pairs % n, times
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
 
 
-def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mixed(before) + words
+def asker(ranges: int):
+    """A function for applyInArrow: a chunk's documents to its keys and their counts, one row per range of keys."""
 
+    def ask(docs: pa.Table) -> pa.Table:
+        chunk, tokens = docs["chunk"][0].as_py(), tokens_of(docs["text"])
+        range_of = ((tokens.keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+        cuts = [0, *np.flatnonzero(np.diff(range_of)) + 1, len(range_of)]
+        slices = [slice(*x) for x in zip(cuts, cuts[1:])]
+        counted = chunk % 3 != OTHER
+        return pa.table({
+            "chunk": pa.array([chunk] * len(slices), pa.int64()),
+            "range": pa.array(range_of[cuts[:-1]].astype(np.int64)),
+            "keys": pa.array([packed(np.diff(tokens.keys[x], prepend=np.uint64(0))) for x in slices], pa.binary()),
+            "times": pa.array([packed(tokens.times[x]) if counted else None for x in slices], pa.binary())})
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each pair of tokens in fitted and in held-out training documents, summed within a batch."""
-    for batch in batches:
-        held, first = batch["held"].to_numpy(zero_copy_only=False), 0
-        for texts in chunks(batch["text"].to_pylist()):
-            words, places, owner = with_ends(texts)
-            of = held[first : first + len(texts)][owner].astype(np.int64)
-            first += len(texts)
-            group, before, word, times = distinct_pairs(places, len(words) - 1, of)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words[before].view(np.int64)), pa.array(words[word].view(np.int64)),
-                 pa.array(times * (group == 0)), pa.array(times * (group == 1))], ["before", "word", "fitted", "held"])
+    return ask
 
 
-def counts_adder(known: np.ndarray, counts: np.ndarray, fitted: np.ndarray):
-    """A function for mapInArrow: pairs with their key and the counts of both words.
+def answer(asked: pa.Table) -> pa.Table:
+    """For applyInArrow: the counts of a range's keys in fitted and in all training documents, for each chunk's list.
 
-    Words in ``known`` become null and have their counts; the others stay and have null counts.
+    The first row also has sums over the range's words: tokens, words, tokens in fitted documents, and those in held-out
+    ones of all words and of words that no fitted document has.
     """
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = [batch[x].to_numpy().view(np.uint64) for x in ("before", "word")]
-            columns = {"pair": pa.array(pair_keys(*sides).view(np.int64)), "fitted": batch["fitted"],
-                       "held": batch["held"]}
-            for name, side in zip(("before", "word"), sides):
-                at = find(side, known)
-                rare = at == len(known)
-                columns |= {name: pa.array(side.view(np.int64), mask=~rare),
-                            f"{name}_count": pa.array(np.append(counts, 0)[at], mask=rare),
-                            f"{name}_fitted": pa.array(np.append(fitted, 0)[at], mask=rare)}
-            yield pa.RecordBatch.from_pydict(columns)
-
-    return add
+    chunks = asked["chunk"].to_numpy()
+    lists = [np.cumsum(unpacked(x.as_py()).view(np.uint64), dtype=np.uint64) for x in asked["keys"]]
+    keys, at = np.unique(np.concatenate(lists), return_inverse=True)
+    cuts = np.cumsum([0, *map(len, lists)])
+    fitted, held = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+    slices = [at[a:b] for a, b in zip(cuts, cuts[1:])]
+    for chunk, places, times in zip(chunks, slices, asked["times"]):
+        if times.is_valid:  # the keys of one list are distinct
+            (fitted if chunk % 3 == FITTED else held)[places] += unpacked(times.as_py())
+    count, word = fitted + held, keys & np.uint64(1) == 0
+    sums = [count[word].sum(), (count[word] > 0).sum(), fitted[word].sum(), held[word].sum(),
+            held[word & (fitted == 0)].sum()]
+    return pa.table({
+        "chunk": asked["chunk"], "range": asked["range"],
+        "fitted": pa.array([packed(fitted[x]) if c % 3 == HELD else None for c, x in zip(chunks, slices)], pa.binary()),
+        "count": pa.array([packed(count[x]) for x in slices], pa.binary()),
+        "sums": pa.array([list(map(int, sums))] + [None] * (len(slices) - 1), pa.list_(pa.int64()))})
+
+
+def answered(answers: pa.Table, name: str) -> np.ndarray:
+    """Counts of all keys of a chunk, in the order of the keys."""
+    return np.concatenate([unpacked(x.as_py()) for x in answers.sort_by("range")[name]])
+
+
+def bucket(count: np.ndarray) -> np.ndarray:
+    """Whole doublings of a count, from 0 for none."""
+    return np.log2(count + 1.5).astype(int)
 
 
-def with_rare_counts(pairs: DataFrame, rare: DataFrame, side: str) -> DataFrame:
-    """Pairs with the counts of the words in column ``side`` that ``counts_adder`` left out."""
-    counts = rare.select(F.col("word").alias(side), F.col("count").alias(f"{side}_count"),
-                         F.col("fitted").alias(f"{side}_fitted"))
-    found = pairs.where(F.col(side).isNotNull()).drop(f"{side}_count", f"{side}_fitted").join(counts, side)
-    return pairs.where(F.col(side).isNull()).unionByName(found)
+def held_out_cells(total: int, new: float):
+    """A function for applyInArrow: how often held-out words have which ratio of shares, by bucket.
 
+    The ratio is that of a word's share after the previous word to its share overall. The weights depend on it alone;
+    steps of an eighth of a doubling keep the table small.
+    """
 
-def least_looked_up(counts: DataFrame, total: int) -> int:
-    """The least ``count`` that at most LOOKED_UP rows reach, where all counts add up to ``total``."""
-    top = 1 << 16
-    sizes = counts.groupBy(F.least("count", F.lit(top)).alias("count")).agg(F.count("*").alias("rows")).toPandas()
-    sizes = sizes.sort_values("count", ascending=False)
-    fitting = sizes["count"][sizes["rows"].cumsum() <= LOOKED_UP]
-    return int(fitting.min()) if len(fitting) else max(top, total // LOOKED_UP + 1)
+    def cells(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, fitted = tokens_of(docs["text"]), answered(answers, "fitted")
+        pair, before, word = fitted[tokens.pair], fitted[tokens.before], fitted[tokens.word]
+        seen = pair > 0
+        step = np.full(len(pair), -(1 << 20))
+        step[seen] = np.round(8 * np.log2(pair[seen] / before[seen] * (total / (1 - new)) / word[seen]))
+        found, held = np.unique(np.stack([bucket(before), step]), axis=1, return_counts=True)
+        return pa.table({"bucket": found[0], "step": found[1], "held": held})
 
-
-def bucket(count):
-    """Whole doublings of one more than a count, a column's or an array's.
-
-    The half keeps logarithms clear of whole numbers, where Spark and numpy may round differently.
-    """
-    if isinstance(count, Column):
-        return F.floor(F.log2(count + 1.5)).cast("int")
-    return np.log2(count + 1.5).astype(int)
+    return cells
 
 
 def pair_weights(cells: pd.DataFrame) -> np.ndarray:
     """Weight of the share after the previous word, for each bucket of that word's count.
 
-    ``cells`` count held-out pairs by ``bucket`` and by ``ratio``, that of the share after the previous word to the
-    share overall. A word never seen has no shares after it, so the first weight is 0.
+    A word never seen has no shares after it, so the first weight is 0.
     """
-    at, ratio, held = cells["bucket"].to_numpy(), cells["ratio"].to_numpy(), cells["held"].to_numpy()
+    at, held = cells["bucket"].to_numpy(np.int64), cells["held"].to_numpy(np.int64)
+    ratio = np.exp2(cells["step"].to_numpy(float) / 8)
     weights = np.full(64, 0.5)
     for _ in range(ROUNDS):
         part = weights[at] * ratio
@@ -153,57 +162,26 @@ def pair_weights(cells: pd.DataFrame) -> np.ndarray:
     return weights
 
 
-def scorer(known: np.ndarray, counts: np.ndarray, logs: np.ndarray, pairs: np.ndarray, gains: np.ndarray):
-    """A function for mapInArrow: each document's sums, and its words and pairs that aren't looked up, one row each.
-
-    ``counts`` and ``logs`` belong to the sorted words ``known``, ``gains`` to the sorted keys ``pairs``. A row without
-    a word and a pair holds sums over the document.
-    """
+def scorer(weights: np.ndarray, total: int, distinct: int, new: float):
+    """A function for applyInArrow: the scores of a chunk's documents."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["row", "doc_id", "word", "pair", "times", "known", "base", "score"]
-        for batch in batches:
-            rows, first = batch["row"].to_numpy(), 0
-            for texts in chunks(batch["text"].to_pylist()):
-                words, places, owner = with_ends(texts)
-                n = len(texts)
-                row, doc_id = rows[first : first + n], batch["doc_id"].slice(first, n)
-                first += n
-                at = find(words, known)
-                looked_up = at < len(known)
-                total = lambda x: np.bincount(owner, x[places], n)
-                group, before, word, times = distinct_pairs(places, len(words) - 1, owner)
-                keys = pair_keys(words[before], words[word])
-                gain = find(keys, pairs)
-                score = total(np.append(logs, 0)[at]) + np.bincount(group, np.append(gains, 0)[gain] * times, n)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row), doc_id, pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
-                     pa.array(np.bincount(owner, minlength=n)), pa.array(total(looked_up).astype(np.int64)),
-                     pa.array(total(np.log10(np.append(counts, 0)[at] + 0.1) * looked_up)), pa.array(score)], names)
-
-                def apart(owners: np.ndarray, times: np.ndarray, **key: np.ndarray) -> pa.RecordBatch:
-                    none = lambda kind: pa.nulls(len(owners), kind)
-                    word, pair = (pa.array(key[x].view(np.int64)) if x in key else none(pa.int64())
-                                  for x in ("word", "pair"))
-                    return pa.RecordBatch.from_arrays([pa.array(row[owners]), none(pa.int64()), word, pair,
-                                                       pa.array(times), none(pa.int64()), none(pa.float64()),
-                                                       none(pa.float64())], names)
-
-                rare = ~looked_up[places]
-                found, often = np.unique(owner[rare] * len(words) + places[rare], return_counts=True)
-                yield apart(found // len(words), often, word=words[found % len(words)])
-                rare = gain == len(pairs)
-                yield apart(group[rare], times[rare], pair=keys[rare])
+    def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, count = tokens_of(docs["text"]), answered(answers, "count")
+        pair, before, word = count[tokens.pair], count[tokens.before], count[tokens.word]
+        weight = weights[bucket(before)]
+        overall = np.where(word > 0, (1 - new) * word / max(total, 1), new)
+        share = weight * pair / np.maximum(before, 1) + (1 - weight) * overall
+        base = np.log10((word + 0.1) / (total + 0.1 * (distinct + 1)))
+        sums = lambda x: np.bincount(tokens.text, x, docs.num_rows)
+        whole = lambda x: pa.array(sums(x).astype(np.int64))
+        return pa.table({
+            "doc_id": docs["doc_id"], "n_tokens": whole(None), "n_known": whole(word > 0),
+            "train_tokens": pa.array(np.full(docs.num_rows, total)), "base_score": sums(base),
+            "score": sums(np.log10(share))})
 
     return score
 
 
-def sorted_by(keys: pd.Series, *values: pd.Series) -> list[np.ndarray]:
-    keys = keys.to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return [keys[order], *(x.to_numpy()[order] for x in values)]
-
-
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -214,72 +192,23 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     model. Without training documents all words are unknown. Rows that repeat a doc_id are scored each.
     """
     shared = SharedTables(docs.sparkSession, "language-model")
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text",
-                        F.coalesce(training, F.lit(False)).alias("training"),
-                        (remainder(F.col("doc_id"), 8, " weights") == 0).alias("held"))
-    learned = texts.where("training").select("held", "text")
-    words = shared.write(
-        learned.mapInArrow(count_words, "word long, fitted long, held long").groupBy("word")
-        .agg(F.sum("fitted").alias("fitted"), F.sum("held").alias("held")).withColumn("count", F.expr("fitted + held")),
-        "words")
-    n, distinct, fitted, held, unseen = words.agg(*[F.coalesce(F.expr(x), F.lit(0)) for x in (
-        "sum(count)", "count(*)", "sum(fitted)", "sum(held)", "sum(if(fitted = 0, held, 0))")]).first()
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    use = (F.when(~F.coalesce(training, F.lit(False)), OTHER)
+           .when(remainder(F.col("doc_id"), 8, " weights") == 0, HELD).otherwise(FITTED))
+    chunk = F.expr(f"pmod(xxhash64(doc_id, text), {size // CHUNK_BYTES + 1})") * 3 + use
+    texts = docs.select(F.col("doc_id").cast("long"), "text", chunk.alias("chunk"))
+    answers = shared.write(
+        texts.groupBy("chunk").applyInArrow(asker(size // RANGE_BYTES + 1), "chunk long, range long, keys binary, times binary")
+        .groupBy("range").applyInArrow(answer, "chunk long, range long, fitted binary, count binary, sums array<long>"),
+        "answers")
+    total, distinct, fitted, held, unseen = answers.agg(
+        *[F.coalesce(F.sum(F.col("sums")[i]), F.lit(0)) for i in range(5)]).first()
     new = (unseen + 1) / (held + 2)
-    least = least_looked_up(words, n)
-    often = words.where(F.col("count") >= least).select("word", "count", "fitted").toPandas()
-    known, counts, known_fitted = sorted_by(often["word"], often["count"], often["fitted"])
-    rare_words = words.where(F.col("count") < least)
-
-    counted = shared.write(
-        learned.mapInArrow(count_pairs, "before long, word long, fitted long, held long").groupBy("before", "word")
-        .agg(F.sum("fitted").alias("fitted"), F.sum("held").alias("held"))
-        .mapInArrow(counts_adder(known, counts, known_fitted),
-                    "pair long, fitted long, held long, before long, before_count long, before_fitted long, "
-                    "word long, word_count long, word_fitted long"), "counted")
-    pairs = with_rare_counts(with_rare_counts(counted, rare_words, "before"), rare_words, "word")
-
-    def ratio(pair: Column, before: Column, word: Column, total: int) -> Column:
-        """Share of a word after the previous one, as a multiple of its share overall."""
-        return pair.cast("double") / before * (total / (1 - new)) / word
-
-    # The weights depend on the ratios alone; steps of an eighth of a doubling keep the table of them small.
-    step = F.round(8 * F.log2(ratio(F.col("fitted"), F.col("before_fitted"), F.col("word_fitted"), fitted)))
-    cells = (pairs.where("held > 0").select(bucket(F.col("before_fitted")).alias("bucket"), "held",
-                                            F.when(F.col("fitted") > 0, step).alias("step"))
+    of_chunks = lambda a, b: a.groupBy("chunk").cogroup(b.groupBy("chunk"))
+    is_held = F.col("chunk") % 3 == HELD
+    cells = (of_chunks(texts.where(is_held), answers.where(is_held).select("chunk", "range", "fitted"))
+             .applyInArrow(held_out_cells(fitted, new), "bucket long, step long, held long")
              .groupBy("bucket", "step").agg(F.sum("held").alias("held")).toPandas())
-    cells["ratio"] = np.exp2(cells["step"].astype(float) / 8).fillna(0)
-    weights = pair_weights(cells)
-    by_bucket = lambda values, count: F.element_at(F.lit([float(x) for x in values]), bucket(count) + 1)
-
-    count = F.expr("fitted + held")
-    gains = pairs.select("pair", count.alias("count"), F.log10(
-        1 + by_bucket(weights / (1 - weights), F.col("before_count"))
-        * ratio(count, F.col("before_count"), F.col("word_count"), n)).alias("gain"))
-    least_pair = least_looked_up(counted.select(count.alias("count")), n)
-    often = gains.where(F.col("count") >= least_pair).select("pair", "gain").toPandas()
-
-    # Each token is also the one before another, or before the first word, so its count gives both its logarithms.
-    known_share = float(np.log10((1 - new) / max(n, 1)))
-    logs = np.log10(counts) + known_share + np.log10(1 - weights)[bucket(counts)]
-    parts = shared.write(texts.select("row", "doc_id", "text").mapInArrow(
-        scorer(known, counts, logs, *sorted_by(often["pair"], often["gain"])),
-        "row long, doc_id long, word long, pair long, times long, known long, base double, score double"), "parts")
-    rare = (parts.where("word is not null").select("row", "word", "times")
-            .join(rare_words.select("word", "count"), "word", "left")
-            .groupBy("row").agg(
-                F.sum(F.expr("if(count is null, 0, times)")).alias("rare_known"),
-                F.sum(F.expr("times * log10(coalesce(count, 0) + 0.1D)")).alias("rare_base"),
-                F.sum(F.col("times") * F.coalesce(
-                    F.log10("count") + known_share + by_bucket(np.log10(1 - weights), F.col("count")),
-                    F.lit(float(np.log10(new))))).alias("rare_score")))
-    gained = (parts.where("pair is not null").select("row", "pair", "times")
-              .join(gains.where(F.col("count") < least_pair).select("pair", "gain"), "pair")
-              .groupBy("row").agg(F.sum(F.expr("times * gain")).alias("gained")))
-    sums = (parts.where("word is null and pair is null").drop("word", "pair").join(rare, "row", "left")
-            .join(gained, "row", "left").na.fill(0, ["rare_known", "rare_base", "rare_score", "gained"]))
-    return sums.select(
-        "doc_id", F.col("times").alias("n_tokens"), (F.col("known") + F.col("rare_known")).alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base") + F.col("rare_base")
-         - F.col("times") * float(np.log10(n + 0.1 * (distinct + 1)))).alias("base_score"),
-        (F.col("score") + F.col("rare_score") + F.col("gained")).alias("score"))
+    return of_chunks(texts, answers.select("chunk", "range", "count")).applyInArrow(
+        scorer(pair_weights(cells), total, distinct, new),
+        "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -181,10 +181,11 @@ def test_language_model_base_and_gain(spark, sf001):
     assert sum(r.score - r.base_score for r in found if r.held_out) > 0
 
 
-@pytest.mark.parametrize("looked_up", [1_000_000, 100])
-def test_language_model_knows_the_pairs_of_rare_words(spark, monkeypatch, looked_up):
-    """Each word is a small share of the corpus; words and pairs are looked up, or mostly joined."""
-    monkeypatch.setattr(language_model, "LOOKED_UP", looked_up)
+@pytest.mark.parametrize("size", [8_000_000, 20_000])
+def test_language_model_knows_the_pairs_of_rare_words(spark, monkeypatch, size):
+    """Each word is a small share of the corpus; the texts form few chunks and ranges, or many."""
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", size)
+    monkeypatch.setattr(language_model, "RANGE_BYTES", size)
     texts = [f"x{i % 3000} y{i % 3000}" for i in range(12_000)] + ["x5 y5", "x5 y6", "x5 unseen"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") < 12_000).collect()}
@@ -198,6 +199,57 @@ def test_language_model_knows_the_pairs_of_rare_words(spark, monkeypatch, looked
     assert found[5].score == pytest.approx(usual.score)
 
 
+def plain_scores(rows, training):
+    """The interpolated model in plain Python: log10 probability of each (doc_id, text)."""
+    tokens = [[None, *(text or "").encode().lower().split(), None] for _, text in rows]
+    held = [zlib.crc32(f"{'' if i is None else i} weights".encode()) % 8 == 0 for i, _ in rows]
+
+    def counted(used):
+        words, pairs = collections.Counter(), collections.Counter()
+        for words_of, use in zip(tokens, used):
+            words.update(words_of[1:] if use else [])
+            pairs.update(zip(words_of, words_of[1:]) if use else [])
+        return words, pairs
+
+    bucket = lambda count: int(math.log2(count + 1.5))
+    words, pairs = counted([t and not h for t, h in zip(training, held)])
+    held_pairs = [x for w, t, h in zip(tokens, training, held) if t and h for x in zip(w, w[1:])]
+    new = (sum(w not in words for _, w in held_pairs) + 1) / (len(held_pairs) + 2)
+    share = lambda b, w: pairs[b, w] / words[b] if words[b] else 0
+    weights = [0.5] * 64
+    for _ in range(language_model.ROUNDS):
+        part, seen = [1] * 64, [2] * 64
+        for b, w in held_pairs:
+            at = bucket(words[b])
+            after = weights[at] * share(b, w)
+            overall = (1 - weights[at]) * (1 - new) * words[w] / words.total()
+            part[at] += after / (after + overall) if after else 0
+            seen[at] += 1
+        weights = [p / s for p, s in zip(part, seen)]
+    weights[0] = 0
+    words, pairs = counted(training)
+    scores = []
+    for words_of in tokens:
+        scores.append(0)
+        for b, w in zip(words_of, words_of[1:]):
+            weight = weights[bucket(words[b])]
+            overall = (1 - new) * words[w] / words.total() if words[w] else new
+            scores[-1] += math.log10(weight * share(b, w) + (1 - weight) * overall)
+    return scores
+
+
+def test_language_model_equals_a_plain_one(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 3_000)
+    rows = [(i, " ".join(f"w{(i * i + j * (1 + i % 3)) % 41}" for j in range(i % 30))) for i in range(400)]
+    rows += [(r[0], r[1]) for r in odd_rows()]
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 != 0)
+    expected = plain_scores(rows, [i is not None and i % 5 != 0 for i, _ in rows])
+    key = lambda x: (x[0] is None, x[0] or 0, x[1])
+    for (i, score), (j, plain) in zip(sorted(((r.doc_id, r.score) for r in found.collect()), key=key),
+                                      sorted(((i, s) for (i, _), s in zip(rows, expected)), key=key), strict=True):
+        assert i == j and score == pytest.approx(plain, rel=2e-3, abs=1e-6)
+
+
 def test_language_model_of_nothing(docs, empty):
     assert language_model.score_texts(docs, F.lit(False)).count() == len(odd_rows())
     assert language_model.score_texts(empty, F.lit(True)).isEmpty()
