@@ -22,6 +22,8 @@ restock cost, then a restock arriving after the due date.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,10 +122,11 @@ def stock_at_order_date(order_lines: DataFrame, counted: DataFrame) -> DataFrame
         "order_id", "line_no", "item_name", "request_date", "stock")
 
 
-def supplier_delivery_dates(order_lines: DataFrame) -> DataFrame:
+def supplier_delivery_dates(order_lines: DataFrame, undated: dt.date | None = None) -> DataFrame:
+    """When a restock for each line would arrive; lines without a request date count from ``undated``, if given."""
+    asked = F.coalesce(F.col("request_date"), F.lit(undated).cast("date"))
     return distinct_lines(order_lines).select(
-        "order_id", "line_no", "quantity", "request_date",
-        arrival_date(F.col("request_date"), F.col("quantity")).alias("arrival_date"))
+        "order_id", "line_no", "quantity", "request_date", arrival_date(asked, F.col("quantity")).alias("arrival_date"))
 
 
 def classify(stock: Column, quantity: Column, minimum: Column, arrival: Column, due: Column,

@@ -53,10 +53,16 @@ def deduplicate(ledger: DataFrame) -> DataFrame:
     kept. The aggregation shuffles on the full row, whose hash spreads evenly
     even when one product dominates the ledger.
     """
-    with_id = (ledger.where(F.col("id").isNotNull())
-               .groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
-    without_id = ledger.where(F.col("id").isNull()).withColumn("copies", F.lit(1).cast("bigint"))
-    return with_id.unionByName(without_id)
+    return (ledger.select(*LEDGER_COLUMNS, _own_row()).groupBy(*LEDGER_COLUMNS, "_own_row")
+            .agg(F.count(F.lit(1)).alias("copies")).drop("_own_row"))
+
+
+def _own_row() -> Column:
+    """A number of its own for each row without an id, null for the others.
+
+    Grouping by it as well keeps rows without an id apart, so one scan serves both kinds.
+    """
+    return F.when(F.col("id").isNull(), F.monotonically_increasing_id()).alias("_own_row")
 
 
 def text_bound(as_of) -> str:
@@ -69,23 +75,21 @@ def text_bound(as_of) -> str:
     return (as_of + dt.timedelta(days=1)).isoformat()
 
 
-def counted_entries(ledger: DataFrame, as_of=None) -> DataFrame:
+def counted_entries(ledger: DataFrame, as_of=None, kinds: list[str] = ENTRY_TYPES) -> DataFrame:
     """The entries that count: valid type and date, retried copies once.
 
-    With ``as_of`` only entries dated on or before it are kept. The date
-    filter runs before the de-duplication shuffle (copies share their date),
-    so a cut-off shrinks the shuffle too.
+    With ``as_of`` only entries dated on or before it are kept, and only those
+    of the given ``kinds``. Both filters run before the de-duplication shuffle
+    (copies share their date and type), so they shrink the shuffle too.
     """
     entry_date = iso_prefix_date(F.col("transaction_date"))
-    rows = ledger.where(F.col("transaction_type").isin(ENTRY_TYPES))
+    rows = ledger.where(F.col("transaction_type").isin(kinds))
     if as_of is not None:
         rows = rows.where(F.col("transaction_date") < F.lit(text_bound(as_of)))
     valid = rows.withColumn("entry_date", entry_date).where(F.col("entry_date").isNotNull())
     if as_of is not None:
         valid = valid.where(F.col("entry_date") <= _as_of_lit(as_of))
-    with_id = valid.where(F.col("id").isNotNull()).dropDuplicates(LEDGER_COLUMNS)
-    without_id = valid.where(F.col("id").isNull())
-    return with_id.unionByName(without_id).select(
+    return valid.select(*LEDGER_COLUMNS, "entry_date", _own_row()).distinct().select(
         "id", "item_name", "transaction_type", "units", "price", "entry_date")
 
 

@@ -1,4 +1,4 @@
-"""What each stocked item earns and how much of it will sell next."""
+"""What each stocked item earns, how much of it will sell next, and what sells along with it."""
 
 from __future__ import annotations
 
@@ -67,6 +67,41 @@ def demand_forecast(counted: DataFrame, inventory: DataFrame, as_of) -> DataFram
     return past.select("item_name", _median(F.col("past"), 1, best).alias("forecast_units"))
 
 
+def items_bought_together(order_lines: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Pairs of inventory items that an order holds both of, and how much more often than chance (``lift``).
+
+    Orders become sets of items in one shuffle, so a repeated line adds nothing and no set outgrows the inventory. Each
+    set counts once as a whole, once for each item and once for each pair, in one further aggregation.
+    """
+    baskets = (order_lines.join(inventory.select("item_name"), "item_name", "left_semi")
+               .groupBy("order_id").agg(F.array_sort(F.collect_set("item_name")).alias("items")))
+    pairs = F.expr("""flatten(transform(items, (a, i) ->
+        transform(slice(items, i + 1, size(items)), b -> struct(a AS item_a, b AS item_b))))""")
+    whole = F.struct(*[F.lit(None).cast("string").alias(x) for x in ("item_a", "item_b")])
+    counts = (baskets.select(F.explode(F.concat(F.array(whole), pairs)).alias("held")).groupBy("held.item_a", "held.item_b")
+              .agg(F.count("*").alias("order_count")))
+    single = counts.where("item_a = item_b")
+    orders = counts.where("item_a is null").select(F.col("order_count").alias("orders"))
+    return (counts.where("item_a != item_b")
+            .join(single.select("item_a", F.col("order_count").alias("orders_a")), "item_a")
+            .join(single.select("item_b", F.col("order_count").alias("orders_b")), "item_b")
+            .join(F.broadcast(orders))  # one row
+            .select("item_a", "item_b", "order_count", "orders_a", "orders_b",
+                    (F.col("order_count").cast("double") * F.col("orders")
+                     / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = r"""
+WITH held AS (SELECT DISTINCT order_id, item_name FROM order_lines WHERE item_name IN (SELECT item_name FROM inventory)),
+items AS (SELECT item_name, count(*) AS orders FROM held GROUP BY item_name),
+pairs AS (
+  SELECT a.item_name AS item_a, b.item_name AS item_b, count(*) AS order_count
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.item_name < b.item_name GROUP BY ALL)
+SELECT item_a, item_b, order_count, a.orders AS orders_a, b.orders AS orders_b,
+  order_count::DOUBLE * (SELECT count(DISTINCT order_id) FROM held) / (a.orders::DOUBLE * b.orders) AS lift
+FROM pairs JOIN items a ON a.item_name = item_a JOIN items b ON b.item_name = item_b
+"""
+
 ITEM_MARGINS_SQL = "WITH " + COUNTED_LEDGER_SQL + r""",
 totals AS (
   SELECT item_name,

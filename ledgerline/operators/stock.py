@@ -54,6 +54,31 @@ def inventory_valuation(counted: DataFrame, inventory: DataFrame) -> DataFrame:
             .withColumn("value", (F.col("stock") * F.col("unit_price")).cast("decimal(38,4)")))
 
 
+def stock_aging(counted: DataFrame, inventory: DataFrame, as_of) -> DataFrame:
+    """What is left of each day's purchases of every inventory item in stock, the oldest goods having left first.
+
+    Stock beyond all purchases, as after returns, has a null ``purchase_date``. The ledger is summed up per item and
+    day before the window runs, so a window partition is bounded by days, not by the entries of a popular item.
+    """
+    bought = F.when((F.col("transaction_type") == "stock_orders") & (F.col("units") > 0), F.col("units"))
+    days = (counted.join(inventory.select("item_name"), "item_name", "left_semi").groupBy("item_name", "entry_date")
+            .agg(F.coalesce(F.sum(bought), F.lit(0)).alias("bought"), F.sum(signed_units()).alias("moved")))
+    item = Window.partitionBy("item_name")
+    latest_first = item.orderBy(F.col("entry_date").desc())
+    layers = days.select(
+        "item_name", "entry_date", "bought", F.row_number().over(latest_first).alias("place"),
+        (F.sum("moved").over(item) - F.sum("bought").over(latest_first) + F.col("bought")).alias("left"))
+    beyond = F.when(F.col("place") == 1, F.struct(
+        F.lit(None).cast("date").alias("purchase_date"), (F.col("left") - F.col("all_bought")).alias("units_left")))
+    return (layers.withColumn("all_bought", F.sum("bought").over(item))
+            .select("item_name", F.explode(F.array(
+                F.struct(F.col("entry_date").alias("purchase_date"), F.least("bought", "left").alias("units_left")),
+                beyond)).alias("layer"))
+            .where("layer.units_left > 0")
+            .select("item_name", "layer.purchase_date", F.col("layer.units_left").cast("bigint").alias("units_left"),
+                    F.datediff(_as_of_lit(as_of), "layer.purchase_date").alias("age_days")))
+
+
 def top_sellers(counted: DataFrame, k: int = 5, include_opening_cash: bool = True) -> DataFrame:
     """The ``k`` item names with the highest sales revenue, ties by name.
 
@@ -242,3 +267,21 @@ SELECT date_trunc('month', entry_date)::DATE AS month,
    - sum(CASE WHEN transaction_type = 'stock_orders' THEN coalesce(price, 0) ELSE 0 END))::DECIMAL(38,2) AS net
 FROM counted GROUP BY 1
 """
+
+STOCK_AGING_SQL = "WITH " + COUNTED_LEDGER_SQL + r""",
+entries AS (
+  SELECT * FROM signed WHERE entry_date <= DATE '2026-06-30' AND item_name IN (SELECT item_name FROM inventory)),
+stock AS (SELECT item_name, sum(d_units) AS stock FROM entries GROUP BY item_name),
+purchases AS (
+  SELECT item_name, entry_date, sum(units) AS bought FROM entries
+  WHERE transaction_type = 'stock_orders' AND units > 0 GROUP BY item_name, entry_date),
+layers AS (
+  SELECT item_name, entry_date AS purchase_date, least(bought, stock - coalesce(
+    (SELECT sum(l.bought) FROM purchases l WHERE l.item_name = p.item_name AND l.entry_date > p.entry_date), 0)) AS units
+  FROM purchases p JOIN stock USING (item_name)
+  UNION ALL
+  SELECT item_name, NULL, stock - coalesce((SELECT sum(bought) FROM purchases p WHERE p.item_name = s.item_name), 0)
+  FROM stock s)
+SELECT item_name, purchase_date, units::BIGINT AS units_left,
+  (DATE '2026-06-30' - purchase_date)::INTEGER AS age_days FROM layers WHERE units > 0
+"""

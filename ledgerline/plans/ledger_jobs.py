@@ -57,7 +57,8 @@ def inventory_valuation(spark: SparkSession, folder: str, as_of=L.DEFAULT_AS_OF)
 
 def top_sellers(spark: SparkSession, folder: str, as_of=L.DEFAULT_AS_OF, k: int = 5,
                 include_opening_cash: bool = True) -> DataFrame:
-    return S.top_sellers(L.counted_entries(read_table(spark, folder, "ledger"), as_of), k, include_opening_cash)
+    sold = L.counted_entries(read_table(spark, folder, "ledger"), as_of, ["sales"])
+    return S.top_sellers(sold, k, include_opening_cash)
 
 
 def financial_report(spark: SparkSession, folder: str, as_of=L.DEFAULT_AS_OF) -> DataFrame:
@@ -111,6 +112,12 @@ def item_margins(spark: SparkSession, folder: str, as_of=L.DEFAULT_AS_OF) -> Dat
                               read_table(spark, folder, "inventory"))
 
 
+def stock_aging(spark: SparkSession, folder: str, as_of=L.DEFAULT_AS_OF) -> DataFrame:
+    """Units on the shelf on ``as_of`` by the day they were bought, to find stock that doesn't move."""
+    counted = L.counted_entries(read_table(spark, folder, "ledger"), as_of)
+    return S.stock_aging(counted, read_table(spark, folder, "inventory"), as_of)
+
+
 def demand_forecast(spark: SparkSession, folder: str, as_of=L.DEFAULT_AS_OF) -> DataFrame:
     """Units of every inventory item that will sell in the 30 days after ``as_of``, to restock in time."""
     return sales.demand_forecast(L.counted_entries(read_table(spark, folder, "ledger"), as_of),

@@ -8,11 +8,14 @@ see what earlier orders took, is in ``settlement_jobs``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import admission as A
 from ledgerline.operators import ledger as L
+from ledgerline.operators import sales
 from ledgerline.sources.store import replace_table
 from ledgerline.sources.tables import read_table
 
@@ -61,8 +64,13 @@ def stock_at_order_date(spark: SparkSession, folder: str) -> DataFrame:
     return A.stock_at_order_date(read_table(spark, folder, "order_lines"), counted)
 
 
-def supplier_delivery_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return A.supplier_delivery_dates(read_table(spark, folder, "order_lines"))
+def supplier_delivery_dates(spark: SparkSession, folder: str, undated: dt.date | None = None) -> DataFrame:
+    return A.supplier_delivery_dates(read_table(spark, folder, "order_lines"), undated)
+
+
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Goods that customers order together, refused orders included, to suggest additions and bundles."""
+    return sales.items_bought_together(read_table(spark, folder, "order_lines"), read_table(spark, folder, "inventory"))
 
 
 def restock_decisions(spark: SparkSession, folder: str) -> DataFrame:

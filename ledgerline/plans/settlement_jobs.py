@@ -115,9 +115,11 @@ class Settlement:
                         "response"))
 
 
-def sequence_requests(spark: SparkSession, folder: str) -> DataFrame:
-    dated = request_jobs.read_dated_requests(spark, folder).select("request_id", "request_date")
-    return global_sequence(dated, [F.col("request_date"), F.col("request_id")], label="request-sequence")
+def sequence_requests(spark: SparkSession, folder: str, tie_break: str = "request_id") -> DataFrame:
+    """Dated requests numbered by date; those of one day by the column ``tie_break``, then by request_id."""
+    dated = request_jobs.read_dated_requests(spark, folder)
+    return (global_sequence(dated, [F.col(c) for c in dict.fromkeys(["request_date", tie_break, "request_id"])],
+                            label="request-sequence").select("request_id", "request_date", "seq"))
 
 
 def allocate_stock(spark: SparkSession, folder: str) -> DataFrame:

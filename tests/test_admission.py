@@ -84,3 +84,12 @@ def test_hand_worked_orders(spark):
     assert verdicts["f"].error == "Unknown inventory item: Nope"
     assert verdicts["g"].is_accepted
     assert [(r.item_name, r.quantity) for r in verdicts["g"].restock_items] == [("Glossy paper", 500)]
+
+
+def test_undated_lines_count_from_a_given_day(spark):
+    day = dt.date(2026, 3, 1)
+    lines = spark.createDataFrame([("a", 1, 50, None), ("b", 1, 50, dt.date(2026, 2, 1))],
+                                  "order_id string, line_no int, quantity long, request_date date")
+    arrivals = lambda **given: {r.order_id: r.arrival_date for r in A.supplier_delivery_dates(lines, **given).collect()}
+    assert arrivals() == {"a": None, "b": dt.date(2026, 2, 2)}
+    assert arrivals(undated=day) == {"a": dt.date(2026, 3, 2), "b": dt.date(2026, 2, 2)}

@@ -106,3 +106,23 @@ def test_bounded_top_sellers_with_few_groups(spark):
 def test_top_sellers_without_opening_cash(spark, sf001):
     names = [r.item_name for r in J.top_sellers(spark, sf001, include_opening_cash=False).collect()]
     assert len(names) == 5 and None not in names
+
+
+def test_stock_aging_of_made_up_entries(spark):
+    """Sales take the oldest goods; returned units that no purchase explains have no date."""
+    inventory = spark.createDataFrame([("pens",), ("cups",), ("bags",)], "item_name string")
+    day = lambda n: dt.date(2026, 1, n)
+    rows = [("pens", "stock_orders", 10, day(1)), ("pens", "stock_orders", 5, day(3)), ("pens", "sales", 12, day(2)),
+            ("cups", "stock_orders", 4, day(1)), ("cups", "sales", -3, day(2)), ("bags", "sales", 1, day(1)),
+            ("mugs", "stock_orders", 9, day(1))]
+    counted = spark.createDataFrame(rows, "item_name string, transaction_type string, units long, entry_date date")
+    found = S.stock_aging(counted, inventory, day(11)).collect()
+    assert {tuple(r) for r in found} == {("pens", day(3), 3, 8), ("cups", day(1), 4, 10), ("cups", None, 3, None)}
+    assert len(found) == 3
+
+
+def test_jobs_scan_the_ledger_once(spark, sf001, capsys):
+    for job in (J.cash_balance, J.stock_snapshot, J.ledger_as_of, J.stock_aging):
+        job(spark, sf001).explain("simple")
+        scans = [x for x in capsys.readouterr().out.splitlines() if "FileScan" in x and "transaction_date" in x]
+        assert len(scans) == 1, job.__name__

@@ -168,3 +168,11 @@ def test_settle_orders_writes_once_and_reads_back(spark, sf001):
             assert next(reader) == J.RESULT_COLUMNS
             in_file_order.extend(row[1] for row in reader)
     assert len(in_file_order) == len(rows) and in_file_order == sorted(in_file_order)
+
+
+def test_requests_of_a_day_in_a_chosen_order(spark, sf001):
+    received = {r.request_id: r.received_at for r in R.read_dated_requests(spark, sf001).collect()}
+    rows = J.sequence_requests(spark, sf001, tie_break="received_at").orderBy("seq").collect()
+    assert [r.seq for r in rows] == list(range(1, len(received) + 1))
+    keys = [(r.request_date, received[r.request_id], r.request_id) for r in rows]
+    assert keys == sorted(keys)
