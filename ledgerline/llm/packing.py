@@ -46,13 +46,15 @@ class WordIds(dict):
         super().__init__()
         alphabet = byte_alphabet()
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
-        ranks = {bytes(map(alphabet.__getitem__, word)): rank for word, rank in vocabulary.items()
-                 if all(x in alphabet for x in word)}
-        self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+            content = json.load(file)
+        added = {token["content"]: token["id"] for token in content["added_tokens"]}
+        ranks = {bytes(map(alphabet.__getitem__, word)): rank for word, rank in content["model"]["vocab"].items()
+                 if word not in added and all(x in alphabet for x in word)}
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
     def ids(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text).astype("<u4").tobytes()
+        """Ids of ``text``, in which the vocabulary's added tokens, such as an end of text, count as one token each."""
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self.ids(" " + word)
