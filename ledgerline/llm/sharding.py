@@ -1,8 +1,8 @@
 """Shards that all hold the same mixture of sources: proportional stratified interleaving.
 
-The rows of each source are shuffled by a seeded hash and ranked. Sorting all rows by fractional rank, (rank + 1/2) /
-rows of the source, interleaves the sources in proportion, and cutting that order into equal runs gives every shard
-its share of every source. Ranks come from counts of small buckets of the hash, so neither a source that holds a
+The rows of each source are shuffled by a seeded hash and ranked. Sorting all rows by fractional rank, (rank + a seeded
+share of 1) / rows of the source, interleaves the sources in proportion, and cutting that order into equal runs gives
+every shard its share of every source. The seeded share spreads many small sources over all shards. Ranks come from counts of small buckets of the hash, so neither a source that holds a
 third of all rows nor the order as a whole is ever sorted in one task.
 """
 
@@ -53,7 +53,9 @@ def assign_shards(docs: DataFrame, n_shards: int = 16, seed: int = 17) -> DataFr
     rows = rows.join(sizes, rows["source"].eqNullSafe(sizes["named"])).drop("named")
     share = F.col("mixed") / F.lit(2.0 ** 64) + 0.5
     ranked = _ranked(rows, ["source"], F.floor(share * buckets), ["mixed", "row"], "rank")
-    ranked = shared.write(ranked.withColumn("fraction", (F.col("rank") + 0.5) / F.col("of_source")), "ranked")
+    # Below 1, so that the next row's fraction is larger.
+    within = F.shiftrightunsigned(F.xxhash64("mixed"), 12) / F.lit(2.0 ** 52)
+    ranked = shared.write(ranked.withColumn("fraction", (F.col("rank") + within) / F.col("of_source")), "ranked")
     placed = _ranked(ranked.withColumn("all", F.lit(0)), ["all"], F.floor(F.col("fraction") * buckets),
                      ["fraction", "mixed", "row"], "place")
     # The first place p of shard s is the least with p * n_shards >= s * n.

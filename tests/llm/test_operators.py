@@ -141,6 +141,26 @@ def test_packing_round_trip(docs, empty):
     assert packing.pack_documents(empty, path).isEmpty()
 
 
+def test_added_tokens_have_one_id():
+    """The texts are made up; the ids are those of the tokenizers library."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    ours, theirs = packing.WordIds(path), Tokenizer.from_file(path)
+    for text in ("<|endoftext|>", "one <|endoftext|> two", "one<|endoftext|>two  <|endoftext|>\n", "<|endoftext", "a b  c "):
+        assert np.frombuffer(ours.of_text(text), "<u4").tolist() == theirs.encode(text, add_special_tokens=False).ids
+
+
+def test_small_sources_spread_over_all_shards(spark):
+    """300 rows of one source and 300 sources of one row; sizes and checksums are those of the texts."""
+    rows = [(i, f"text {i} é", "big" if i < 300 else f"small {i}") for i in range(600)]
+    placed = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string, source string"), 4).collect()
+    big = collections.Counter(r.shard for r in placed if r.source == "big")
+    assert collections.Counter(r.shard for r in placed) == {i: 150 for i in range(4)}
+    assert all(50 <= big[i] <= 100 for i in range(4))
+    for r in placed:
+        text = rows[r.doc_id][1].encode()
+        assert (r.size, r.text_crc32, r.source) == (len(text) + 1, zlib.crc32(text), rows[r.doc_id][2])
+
+
 def test_shards_hold_the_same_mixture(docs, empty):
     rows = sharding.assign_shards(docs, n_shards=4).collect()
     slots = collections.defaultdict(list)
