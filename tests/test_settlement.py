@@ -8,10 +8,12 @@ import tempfile
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import intake as I
+from ledgerline.operators import settlement as S
 from ledgerline.operators.sequencing import global_sequence, running_sum
 from ledgerline.plans import ledger_jobs
 from ledgerline.plans import request_jobs as R
@@ -176,3 +178,23 @@ def test_requests_of_a_day_in_a_chosen_order(spark, sf001):
     assert [r.seq for r in rows] == list(range(1, len(received) + 1))
     keys = [(r.request_date, received[r.request_id], r.request_id) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_stock_is_allocated_batch_by_batch():
+    # Made-up lines of two items; orders 2 and 5 have several lines, which small batches cut apart.
+    day = dt.date(2026, 1, 1)
+    rows = [(item, seq, line, quantity) for item, base in (("card", 0), ("paper", 10)) for seq, line, quantity in [
+        (base + 1, 1, 30), (base + 2, 1, 20), (base + 2, 2, 20), (base + 3, 1, 40), (base + 4, 1, 5),
+        (base + 5, 1, 5), (base + 5, 2, 5), (base + 5, 3, 5), (base + 6, 1, 9)]]
+    lines = pd.DataFrame(rows, columns=["item_name", "seq", "line_no", "quantity"]).assign(
+        order_id="o", request_id=1, request_date=day, unit_price=1, base_stock=100, min_stock_level=0, due_date=day,
+        arrival_date=day, known=True, _was=True, others_ok=True)
+    whole, _ = S._fold_rows(lines)
+    assert list(whole["stock"][:9]) == [100, 70, 70, 30, 30, 25, 25, 25, 10]
+    for size in (1, 2, 4, 7):
+        read = []
+        batches = (read.append(i) or lines.iloc[i:i + size] for i in range(0, len(lines), size))
+        folded = S._fold_partition(batches)
+        first = next(folded)
+        assert len(read) < len(range(0, len(lines), size))  # rows leave before all have come
+        assert pd.concat([first, *folded], ignore_index=True).equals(whole)
