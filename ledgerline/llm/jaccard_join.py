@@ -4,7 +4,8 @@ Two sets that are similar enough differ in few shingles. The universe of shingle
 of them than two sets of a size band may differ in, so at least one segment of a similar pair is equal (pigeonhole).
 With segments to spare, the emptiest of each set need no index. A segment may also be indexed with all its one-deletion
 neighbours; it then absorbs two differences, and fewer, more telling segments do. Per size band, the cheapest
-allocation is taken. Documents meet where such signatures agree.
+allocation is taken. Documents meet where such signatures agree. Each set has some signatures more than it needs and
+drops as many again, those that most other sets have, so unlike texts with common passages seldom meet.
 
 Large groups of near copies share most signatures, so pairs inside a group are never listed. Each group is compared
 with one leader. Two of its members can only be similar without both being similar to the leader if they deviate
@@ -17,11 +18,11 @@ lost. Whole sets are read and compared only for the pairs that remain, so compon
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
@@ -34,6 +35,9 @@ SHARED_SHINGLES = 0.1
 #: Bits of the filter that keeps texts which meet no other out of a shuffle; 2**26 bits are 8 MB to broadcast.
 FILTER_BITS = 2**26
 
+#: A signature's last bits tell its size band, so that a set's signatures of one band can be ranked.
+BANDS = 2**6
+
 
 class Scheme:
     """The segments of a size band.
@@ -42,6 +46,8 @@ class Scheme:
     a similar pair that does not meet there differs in at most ``indexed`` - 1 and shares the rest. So both have a
     common one among the first ``indexed`` in any order that depends on a segment's content alone. Taking the
     fullest first leaves out empty segments and those of few shingles, in which unlike texts agree.
+    With ``extra`` more of them a similar pair has ``extra`` + 1 in common, so each set can do without its ``extra`` most
+    frequent ones: the rarest that the two share is not among these.
     """
 
     def __init__(self, number: int, low: int, high: int, percent: int):
@@ -66,6 +72,8 @@ class Scheme:
 
         self.wide, plain = min(options, key=cost)
         self.segments, self.indexed = self.wide + plain, max(0, differ + 1 - 2 * self.wide)
+        # A pair may meet in a wide segment only, and the last band stands for all larger sets.
+        self.extra = 0 if self.wide or number >= BANDS - 1 else min(plain - self.indexed, -(-self.indexed // 4))
 
 
 def schemes(percent: int) -> Iterator[Scheme]:
@@ -86,12 +94,12 @@ def signatures(hashes: np.ndarray, scheme: Scheme) -> np.ndarray:
     sums = sums[ends[1:]] - sums[ends[:-1]]
     salts = mixed(np.arange(scheme.segments, dtype=np.uint64) + np.uint64(scheme.number << 32) + np.uint64(7))
     whole = mixed(sums ^ salts)
-    fullest = np.lexsort((whole[scheme.wide :], -np.diff(ends)[scheme.wide :]))[: scheme.indexed]
-    plain = whole[scheme.wide :][fullest]
-    if not scheme.wide:
-        return plain
-    owner = segment[: ends[scheme.wide]].astype(np.int64)
-    return np.concatenate([plain, whole[: scheme.wide], mixed((sums[owner] - values[: len(owner)]) ^ salts[owner])])
+    fullest = np.lexsort((whole[scheme.wide :], -np.diff(ends)[scheme.wide :]))[: scheme.indexed + scheme.extra]
+    found = whole[scheme.wide :][fullest]
+    if scheme.wide:
+        owner = segment[: ends[scheme.wide]].astype(np.int64)
+        found = np.concatenate([found, whole[: scheme.wide], mixed((sums[owner] - values[: len(owner)]) ^ salts[owner])])
+    return found & ~np.uint64(BANDS - 1) | np.uint64(min(scheme.number, BANDS - 1))
 
 
 def shingle_sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
@@ -187,6 +195,20 @@ def shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield last
 
 
+def with_sizes(members: DataFrame) -> DataFrame:
+    """``members`` (signature, node) of groups of two or more, with the group's size."""
+    return members.join(members.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1"), "signature")
+
+
+def without_frequent(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` (signature, node, size) without each node's ``extra`` most frequent signatures of every band."""
+    band = F.col("signature").bitwiseAND(F.lit(BANDS - 1))
+    extra = F.array(*[F.lit(scheme.extra) for scheme in islice(schemes(percent), BANDS)])
+    order = Window.partitionBy("node", band).orderBy(F.desc("size"), F.desc("signature"))
+    return (members.withColumn("place", F.row_number().over(order)).where(F.col("place") > extra[band])
+            .select("signature", "node"))
+
+
 def set_reader(width: int):
     """A function for mapInArrow: documents to their sets, where these have the identity that the row names."""
 
@@ -205,7 +227,7 @@ def set_reader(width: int):
 
 
 #: Longs of parities that two members' distance is estimated by before they are compared.
-PARITY_LONGS = 2
+PARITY_LONGS = 4
 
 COMPARED = "leader long, node long, alone boolean, n long, n_leader long, away long, apart array<int>, parity array<long>"
 
@@ -363,9 +385,9 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
                    .mapInArrow(shared_only, "signature long, row long"))
     members = shared.write(shared_rows.join(nodes.select("row", "node"), "row")
                            .select("signature", "node").distinct(), "members")
-    sizes = members.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1")
-    members = shared.write(members.join(sizes, "signature"), "groups")
-    shared.drop("members")
+    telling = shared.write(without_frequent(with_sizes(members), percent), "telling-members")
+    members = shared.write(with_sizes(telling), "groups")
+    shared.drop("members", "telling-members")
     # The member that meets most others deviates least from them.
     central = members.groupBy("node").agg(F.sum("size").alias("meets")).withColumnRenamed("node", "central")
     leaders = (members.join(central, F.col("node") == F.col("central")).groupBy("signature")

@@ -328,3 +328,23 @@ def test_similar_sets_share_a_signature(share):
             hashes = rng.integers(0, 2**64, size + size // 9, dtype=np.uint64)
             one, other = np.sort(hashes[:size]), np.sort(hashes[size // 9 :])
             assert np.intersect1d(*(jaccard_join.signatures(x, scheme) for x in (one, other))).size
+
+
+def test_similar_sets_share_a_rare_signature(spark):
+    """Each set drops its most frequent signatures, whichever these are, and similar ones still meet."""
+    rng, rows, taken = np.random.default_rng(6), [], {}
+    for scheme in islice(jaccard_join.schemes(80), 9, 15):
+        for _ in range(20):
+            size, node = int(rng.integers(scheme.low, scheme.high)), len(taken)
+            hashes = rng.integers(0, 2**64, size + size // 9, dtype=np.uint64)
+            for i, x in enumerate((np.sort(hashes[:size]), np.sort(hashes[size // 9 :]))):
+                found = jaccard_join.signatures(x, scheme).view(np.int64).tolist()
+                rows += [(s, node + i, 2 + s // 64 % 1000) for s in found]
+                taken[node + i] = len(found) - scheme.extra
+                assert scheme.extra > 0
+    kept = {}
+    members = spark.createDataFrame(rows, "signature long, node long, size long")
+    for signature, node in jaccard_join.without_frequent(members, 80).collect():
+        kept.setdefault(node, set()).add(signature)
+    assert {node: len(x) for node, x in kept.items()} == taken
+    assert all(kept[node] & kept[node + 1] for node in range(0, len(taken), 2))
