@@ -26,8 +26,6 @@ ID_BYTES = 4
 END = bytes(ID_BYTES)
 #: Short windows that one task merges; their tokens fill 4 MB at most.
 MERGED_WINDOWS = 1000
-#: Words whose ids a task remembers.
-KNOWN_WORDS = 300_000
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 #: How byte-level vocabularies split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -39,11 +37,10 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
 
 
-class WordIds(dict):
-    """Token ids, as little-endian 32-bit bytes, of words with a space before them."""
+class WordIds:
+    """Token ids of texts, as little-endian 32-bit bytes."""
 
     def __init__(self, path: str):
-        super().__init__()
         alphabet = byte_alphabet()
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
@@ -52,24 +49,10 @@ class WordIds(dict):
                  if word not in added and all(x in alphabet for x in word)}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
-    def ids(self, text: str) -> bytes:
+    def of_text(self, text: str) -> bytes:
         """Ids of ``text``, in which the vocabulary's added tokens, such as an end of text, count as one token each."""
         return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.ids(" " + word)
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
-
-    def of_text(self, text: str) -> bytes:
-        """Ids of ``text``. No token reaches over a single space, so the words between such can be looked up."""
-        words = text.split(" ")
-        if "" in words or list(map(str.strip, words)) != words:  # longer white space
-            return self.ids(text)
-        return self.ids(words[0]) + b"".join(map(self.__getitem__, words[1:]))
-
 
 class Windows:
     """Open windows of ``size`` tokens; pieces are (doc_id, start, doc_tokens, ids)."""

@@ -149,6 +149,16 @@ def test_added_tokens_have_one_id():
         assert np.frombuffer(ours.of_text(text), "<u4").tolist() == theirs.encode(text, add_special_tokens=False).ids
 
 
+def test_text_of_new_words_is_encoded_in_one_call(monkeypatch):
+    """The words are made up; calls of their own for words not seen before took most of the time."""
+    ours, calls = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), []
+    encode = ours.encoding.encode_to_numpy
+    monkeypatch.setattr(ours.encoding, "encode_to_numpy", lambda text, **kw: calls.append(text) or encode(text, **kw))
+    text = " ".join(f"word{i}" for i in range(100))
+    assert ours.encoding.decode(np.frombuffer(ours.of_text(text), "<u4").tolist()) == text
+    assert calls == [text]
+
+
 def test_small_sources_spread_over_all_shards(spark):
     """300 rows of one source and 300 sources of one row; sizes and checksums are those of the texts."""
     rows = [(i, f"text {i} é", "big" if i < 300 else f"small {i}") for i in range(600)]
